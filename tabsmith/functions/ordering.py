@@ -112,3 +112,19 @@ def with_sorted_position(df: DataFrame, order: list[Column], name: str = "pos")
         .withColumn(name, (F.col("_off") + local + 1).cast("bigint"))
         .drop("_pid", "_mid", "_off")
     )
+
+
+def with_group_position(df: DataFrame, group: list[str], order: list[Column], name: str = "pos") -> DataFrame:
+    """Add the 1-based position of each row within its group, in ``order``.
+
+    The same numbering as ``row_number()`` over ``partitionBy(group)``, but a
+    group holding a third of the rows is sorted by all tasks together: rows
+    are numbered in one global sort by (group, order) and each group's first
+    number, one row per group, is subtracted.
+    """
+    g = [F.col(c) for c in group]
+    ranked = with_sorted_position(df, g + list(order), "_gp")
+    first = ranked.groupBy(*group).agg(F.min("_gp").alias("_gfirst"))
+    return ranked.join(first, group).withColumn(name, (F.col("_gp") - F.col("_gfirst") + 1).cast("bigint")).drop(
+        "_gp", "_gfirst"
+    )
