@@ -525,8 +525,6 @@ def target_summary(df: DataFrame, target: str, order_by: str) -> DataFrame:
     is_miss = C.missing(target, dt)
     val = F.when(is_miss, F.lit("<NA>")).otherwise(C.value_text(target, dt))
     counts = df.groupBy(val.alias("value")).agg(F.count(F.lit(1)).alias("count"))
-    total = counts.agg(F.sum("count").alias("_t"))
-    n_unique = counts.where(F.col("value") != "<NA>").agg(F.count(F.lit(1)).alias("n_unique"))
     # five smallest keys: a top-k that is combined per partition before any shuffle
     first = (
         df.where(~is_miss)
@@ -534,17 +532,23 @@ def target_summary(df: DataFrame, target: str, order_by: str) -> DataFrame:
         .orderBy("_k", "_v")
         .limit(5)
         .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_k", "_v"))), lambda s: s["_v"]), ",").alias("first_values"))
-    )
-    return (
-        counts.crossJoin(F.broadcast(total)).crossJoin(F.broadcast(n_unique)).crossJoin(F.broadcast(first))
-        .select(
-            "value",
-            F.col("count").cast("bigint").alias("count"),
-            (F.col("count") / F.col("_t")).alias("share"),
-            F.lit(C.type_name(dt)).alias("dtype"),
-            F.col("n_unique").cast("bigint").alias("n_unique"),
-            "first_values",
-        )
+        .withColumn("_j", F.lit(1))
+    )
+    # one row per distinct target value: a small table, so the totals ride along a window
+    whole = Window.partitionBy()
+    per = counts.select(
+        "value", "count",
+        F.sum("count").over(whole).alias("_t"),
+        F.count(F.when(F.col("value") != "<NA>", F.lit(1))).over(whole).alias("n_unique"),
+        F.lit(1).alias("_j"),
+    )
+    return per.join(F.broadcast(first), "_j", "left").select(
+        "value",
+        F.col("count").cast("bigint").alias("count"),
+        (F.col("count") / F.col("_t")).alias("share"),
+        F.lit(C.type_name(dt)).alias("dtype"),
+        F.col("n_unique").cast("bigint").alias("n_unique"),
+        "first_values",
     )
 
 
