@@ -16,14 +16,17 @@ EPS = 1e-15
 
 
 def dedupe_predictions(pred: DataFrame) -> DataFrame:
-    """One copy of re-delivered rows; copies agree on (run_id, row_id)."""
-    return pred.dropDuplicates(["run_id", "row_id"])
+    """One copy of rows delivered more than once (equal in every column).
+
+    Rows that share (run_id, row_id) but differ elsewhere are both kept.
+    """
+    return pred.dropDuplicates()
 
 
 def held_out(pred: DataFrame) -> DataFrame:
-    """Cleaned held-out rows: split 'oof', copies once, usable predictions."""
+    """Cleaned held-out rows: split 'oof', copies once, a usable prediction and a label."""
     return dedupe_predictions(pred.where(F.col("split") == "oof")).where(
-        F.col("prediction").isNotNull() & ~F.isnan("prediction")
+        F.col("prediction").isNotNull() & ~F.isnan("prediction") & F.col("label").isNotNull() & ~F.isnan("label")
     )
 
 
@@ -207,8 +210,8 @@ def cv_scoring(pred: DataFrame) -> DataFrame:
 
 
 def fold_scores(pred: DataFrame) -> DataFrame:
-    """RMSE and AUC of every run within each fold."""
-    rows = held_out(pred)
+    """RMSE and AUC of every run within each fold; rows without a fold belong to none."""
+    rows = held_out(pred).where(F.col("fold").isNotNull())
     s = run_sums(rows, ["run_id", "fold"])
     auc = roc_auc_by(rows, ["run_id", "fold"])
     both = _binary(None) & (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
@@ -305,7 +308,8 @@ def project_metric_report(pred: DataFrame, tasks: DataFrame) -> DataFrame:
 
 _CLEAN_SQL = """
 WITH d AS (SELECT DISTINCT * FROM predictions),
-o AS (SELECT * FROM d WHERE split = 'oof' AND prediction IS NOT NULL AND NOT isnan(prediction))
+o AS (SELECT * FROM d WHERE split = 'oof' AND prediction IS NOT NULL AND NOT isnan(prediction)
+      AND label IS NOT NULL AND NOT isnan(label))
 """
 
 ROC_AUC_SQL = _CLEAN_SQL + """,
@@ -382,7 +386,7 @@ r AS (SELECT run_id, fold, label,
              rank() OVER (PARTITION BY run_id, fold ORDER BY prediction)
              + (count(*) OVER (PARTITION BY run_id, fold, prediction) - 1) / 2.0 AS ar,
              (label - prediction) ^ 2 AS se
-      FROM o)
+      FROM o WHERE fold IS NOT NULL)
 SELECT run_id, fold, count(*)::BIGINT AS n, sqrt(avg(se)) AS rmse,
        CASE WHEN bool_and(label IN (0, 1)) AND sum(label) > 0 AND sum(label) < count(*)
             THEN (sum(ar) FILTER (WHERE label = 1) - sum(label) * (sum(label) + 1) / 2.0)
@@ -419,7 +423,7 @@ f AS (SELECT run_id, fold,
                   THEN (sum(far) FILTER (WHERE label = 1) - sum(label) * (sum(label) + 1) / 2.0)
                        / (sum(label) * (count(*) - sum(label))) END AS auc,
              -sqrt(avg((label - prediction) ^ 2)) AS neg_rmse
-      FROM r GROUP BY run_id, fold),
+      FROM r WHERE fold IS NOT NULL GROUP BY run_id, fold),
 fs AS (SELECT f.run_id, CASE WHEN s.auc IS NOT NULL THEN f.auc ELSE f.neg_rmse END AS v
        FROM f JOIN s USING (run_id)),
 sd AS (SELECT run_id, CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS cv_std FROM fs GROUP BY run_id),

@@ -591,7 +591,7 @@ def approx_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def approx_distinct(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct(df: DataFrame, rsd: float = 0.015) -> DataFrame:
     """HyperLogLog++ distinct counts of every column, from one aggregate."""
     flds = C.fields(df)
     aggs = [F.count(F.lit(1)).alias("_n")] + [
