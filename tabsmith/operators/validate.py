@@ -44,11 +44,11 @@ def integer_like(x: Column, atol: float = 1e-8, rtol: float = 1e-5) -> Column:
 
 def value_ok(c: Column, kind: str, dt: T.DataType) -> Column:
     if kind == "int":
-        x = c.cast("double") if not C.is_string(dt) else F.try_cast(c, "double")
+        x = c.cast("double") if not C.is_string(dt) else c.try_cast("double")
         return F.coalesce(integer_like(x), F.lit(False))
     if kind == "float":
         if C.is_string(dt):
-            x = F.try_cast(c, "double")
+            x = c.try_cast("double")
         else:
             x = c.cast("double")
         return F.coalesce(x.isNotNull() & ~F.isnan(x), F.lit(False))

@@ -57,3 +57,32 @@ def latest_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ledger in (project, id) order, as it is exported."""
     return _ledger(spark, data_dir).orderBy("project", "id")
+
+
+def run_score_ingest(spark: SparkSession, data_dir: str, out_dir: str, user: str = USER) -> DataFrame:
+    """Merge the feed into the ledger and write it per project, with the user's latest position.
+
+    The merged ledger is written to ``out_dir/ledger`` partitioned by
+    project, replacing only the projects it holds; a rerun writes the same
+    rows. The user's position on each project's latest snapshot goes to
+    ``out_dir/position``.
+    """
+    from pyspark.sql import functions as F
+
+    merged = score_ingest_job(spark, data_dir)
+    (
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("project").parquet(f"{out_dir}/ledger")
+    )
+    board = load(spark, data_dir, "board_rows")
+    latest = board.groupBy("project").agg(F.max_by("snapshot_id", F.struct("taken_at", "snapshot_id")).alias("snapshot_id"))
+    L.leaderboard_position(board.join(latest, ["project", "snapshot_id"], "left_semi"), user).write.mode(
+        "overwrite"
+    ).parquet(f"{out_dir}/position")
+    return spark.read.parquet(f"{out_dir}/ledger")
+
+
+def run_ledger_export(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    from tabsmith.sources.files import export_ledger
+
+    return export_ledger(_ledger(spark, data_dir), out_dir)

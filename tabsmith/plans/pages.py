@@ -51,3 +51,10 @@ def detect_task(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def content_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.content_fingerprint(_pages(spark, data_dir))
+
+
+def run_detect_task(spark: SparkSession, data_dir: str, out_dir: str, explicit: DataFrame | None = None) -> DataFrame:
+    """Write the task spec per project; values of an existing spec win over detected ones."""
+    spec = X.apply_overrides(detect_task(spark, data_dir), explicit)
+    spec.write.mode("overwrite").json(f"{out_dir}/task_spec")
+    return spec

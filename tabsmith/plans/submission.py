@@ -27,3 +27,20 @@ def check_ids_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_integer_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.check_integer_predictions(load(spark, data_dir, "predictions"))
+
+
+def run_submission_check(spark: SparkSession, data_dir: str, out_dir: str, at, strict: bool = True,
+                         prefix: str = "submission", metric: float | None = None) -> tuple[str, DataFrame]:
+    """Write the final run's submission in sample id order and validate it.
+
+    Returns the written path and the check rows; with ``strict`` the first
+    failed check raises, as the submission must not be sent.
+    """
+    from tabsmith.sources.files import write_submission
+
+    sub, sample = _submission(spark, data_dir)
+    path = write_submission(sub, out_dir, prefix, at, metric)
+    checks = V.validate_submission(sub, sample)
+    if strict:
+        V.raise_on_failure(checks)
+    return path, checks

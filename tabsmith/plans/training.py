@@ -10,7 +10,7 @@ from tabsmith.operators import models as MD
 from tabsmith.sources.tables import load
 
 LOAN_SPEC = MD.TaskSpec(target="loan_paid_back", id_column="id", problem_type="binary", metric="roc_auc")
-FAMILIES = ("logistic", "boosted")
+FAMILIES = ("logistic", "forest")
 
 
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +40,42 @@ def model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensemble_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.greedy_blend(load(spark, data_dir, "predictions"))
+
+
+def run_model_training(spark: SparkSession, data_dir: str, out_dir: str, experiment_id: str, at) -> dict:
+    """The model stage as a job, leaving its outputs under ``out_dir``.
+
+    Records the stage start, writes the fold assignment, cross-validates the
+    model families on training folds only, writes the held-out leaderboard,
+    saves the refitted best model, writes the prediction file in sample id
+    order, validates it against the sample, and records the stage end
+    (with the error if any step fails).
+    """
+    import os
+
+    from tabsmith.operators import validate as V
+    from tabsmith.sources import documents
+    from tabsmith.sources.files import write_submission
+
+    project = "loan-repayment-s5"
+    documents.append_stage_events(spark, out_dir, [documents.stage_event(experiment_id, project, "model", "start", at, os.getpid())])
+    try:
+        train, test = load(spark, data_dir, "loan_train"), load(spark, data_dir, "loan_test")
+        sample = load(spark, data_dir, "loan_sample")
+        MD.assign_folds(train, LOAN_SPEC.id_column, LOAN_SPEC.folds, LOAN_SPEC.seed).write.mode("overwrite").parquet(
+            f"{out_dir}/folds"
+        )
+        model, board, _ = MD.fit_auto(train, LOAN_SPEC, FAMILIES)
+        spark.createDataFrame(board).write.mode("overwrite").json(f"{out_dir}/leaderboard")
+        model.write().overwrite().save(f"{out_dir}/model")
+        sub = MD.predict_proba(model, test, LOAN_SPEC, LOAN_SPEC.target)
+        path = write_submission(sub, out_dir, board[0]["model"], at, board[0]["score_val"])
+        V.raise_on_failure(V.validate_submission(sub, sample))
+        done = documents.stage_event(experiment_id, project, "model", "complete", at, os.getpid(),
+                                     submission_file=f"submissions/{os.path.basename(path)}")
+        documents.append_stage_events(spark, out_dir, [done])
+        return {"leaderboard": board, "submission": path, "model": f"{out_dir}/model"}
+    except Exception as exc:
+        failed = documents.stage_event(experiment_id, project, "model", "fail", at, os.getpid(), str(exc))
+        documents.append_stage_events(spark, out_dir, [failed])
+        raise
