@@ -30,6 +30,32 @@ def bucket_of(col: Column, bounds: list[float]) -> Column:
     return build(0, len(bounds))
 
 
+def with_buckets(df: DataFrame, specs: list[tuple[str, list[float], str]]) -> DataFrame:
+    """Add, for each (input, bounds, output), the number of bounds <= input as an int column.
+
+    The bucket is found by a binary search in the JVM (MLlib's Bucketizer),
+    so long bound lists cost log2(len) per row without growing the
+    generated code. NULL inputs give NULL; NaN counts as above every bound.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    if not specs:
+        return df
+    tmp = [f"__bk{i}" for i in range(len(specs))]
+    splits = [[float("-inf")] + [b for b in bounds if b not in (float("inf"), float("-inf"))] + [float("inf")]
+              for _, bounds, _ in specs]
+    staged = df.select("*", *[F.col(c).cast("double").alias(t) for (c, _, _), t in zip(specs, tmp)])
+    bk = Bucketizer(splitsArray=splits, inputCols=tmp, outputCols=[f"{t}_o" for t in tmp], handleInvalid="keep")
+    out = bk.transform(staged)
+    for (c, bounds, name), t, sp in zip(specs, tmp, splits):
+        last = len(sp) - 2
+        # handleInvalid="keep" puts NULL and NaN in an extra bucket past the last one
+        out = out.withColumn(
+            name, F.when(F.col(c).isNull(), F.lit(None)).otherwise(F.least(F.col(f"{t}_o"), F.lit(float(last)))).cast("int")
+        )
+    return out.drop(*tmp, *[f"{t}_o" for t in tmp])
+
+
 def range_bounds(df: DataFrame, key: str, n_buckets: int) -> list[float]:
     """Sorted distinct approximate quantiles of a numeric key (a bounded list)."""
     if n_buckets <= 1:
@@ -54,7 +80,7 @@ def with_position(
     """
     nb = n_buckets or default_buckets(df)
     bounds = range_bounds(df, key, nb)
-    b = df.withColumn("_bucket", bucket_of(F.col(key), bounds))
+    b = with_buckets(df, [(key, bounds, "_bucket")])
     sizes = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     # one row per bucket: the window below sees at most len(bounds)+1 rows
     offsets = sizes.select(
@@ -78,7 +104,7 @@ def count_below(df: DataFrame, key: str, thresholds: list[float]) -> dict[float,
     ts = sorted(set(thresholds))
     if not ts:
         return {}
-    rng = df.select(bucket_of(F.col(key), ts).alias("_r")).groupBy("_r").count().collect()
+    rng = with_buckets(df.select(key), [(key, ts, "_r")]).groupBy("_r").count().collect()
     per = {int(r["_r"]): int(r["count"]) for r in rng}
     out, run = {}, 0
     for i, t in enumerate(ts):

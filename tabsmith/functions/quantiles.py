@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabsmith.functions.ordering import bucket_of, default_buckets
+from tabsmith.functions.ordering import default_buckets, with_buckets
 
 
 def exact_quantiles(
@@ -36,14 +36,15 @@ def exact_quantiles(
     bprobs = [i / nb for i in range(1, nb)]
     raw = wide.approxQuantile([f"_v{i}" for i in range(len(cols))], bprobs, 1.0 / (4 * nb))
     bounds = [sorted(set(float(v) for v in b if v is not None and not math.isnan(v))) for b in raw]
-    long = wide.select(
+    bucketed = with_buckets(wide, [(f"_v{i}", bounds[i], f"_b{i}") for i in range(len(cols))])
+    long = bucketed.select(
         F.explode(
             F.array(
                 *[
                     F.struct(
                         F.lit(name).alias("column"),
                         F.col(f"_v{i}").alias("x"),
-                        bucket_of(F.col(f"_v{i}"), bounds[i]).alias("b"),
+                        F.col(f"_b{i}").alias("b"),
                     )
                     for i, (name, _) in enumerate(cols)
                 ]

@@ -664,7 +664,7 @@ def monotonicity(df: DataFrame, order_by: list[str], n_buckets: int | None = Non
     value with the next range's first, a table of one row per range. No
     column is ever ordered in a single task.
     """
-    from tabsmith.functions.ordering import bucket_of, default_buckets, range_bounds
+    from tabsmith.functions.ordering import default_buckets, range_bounds, with_buckets
 
     flds = [f for f in _numeric_fields(df) if f.name not in order_by]
     lead_key = order_by[0]
@@ -673,7 +673,7 @@ def monotonicity(df: DataFrame, order_by: list[str], n_buckets: int | None = Non
         else C.q(lead_key).cast("double")
     keyed = df.withColumn("_key", kexpr)
     bounds = range_bounds(keyed, "_key", n_buckets or default_buckets(df))
-    keyed = keyed.withColumn("_b", bucket_of(F.col("_key"), bounds))
+    keyed = with_buckets(keyed, [("_key", bounds, "_b")])
     long = C.long_values(keyed, flds, C.as_double, keep=["_b", *order_by]).withColumnRenamed("value", "x")
     long = long.where(F.col("x").isNotNull())
     w = Window.partitionBy("column", "_b").orderBy(*[C.q(k) for k in order_by])
