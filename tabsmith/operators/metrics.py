@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabsmith.session import materialize
+
 EPS = 1e-15
 
 
@@ -30,6 +32,16 @@ def held_out(pred: DataFrame) -> DataFrame:
     )
 
 
+def held_out_table(pred: DataFrame) -> DataFrame:
+    """``held_out`` written once to the checkpoint folder, for metrics that read it several times.
+
+    Each reader would otherwise repeat the de-duplicating shuffle over every
+    column (filters pushed below it make the copies differ, so Spark cannot
+    reuse one exchange); writing the cleaned rows once also cuts the lineage.
+    """
+    return materialize(held_out(pred), "held-out")
+
+
 def _is01(c: Column) -> Column:
     return c.isin(0.0, 1.0)
 
@@ -83,17 +95,25 @@ def roc_auc_by(rows: DataFrame, keys: list[str], n_buckets: int = 1024, exact: b
     pos = F.when(F.col("label") == 1.0, 1).otherwise(0)
     neg = F.when(F.col("label") == 0.0, 1).otherwise(0)
     if exact:
+        # equal scores are combined map-side first, so a run repeating one score stays small
         per = b.groupBy(*keys, "_b", "s").agg(F.sum(pos).alias("_p"), F.sum(neg).alias("_n"))
         w_in = Window.partitionBy(*keys, "_b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
         per = per.withColumn("_nin", F.coalesce(F.sum("_n").over(w_in), F.lit(0)))
+        # same partitioning as the window: the bucket totals need no further shuffle
+        inner = per.groupBy(*keys, "_b").agg(
+            F.sum(F.col("_p") * (F.col("_nin") + 0.5 * F.col("_n"))).alias("_in"),
+            F.sum("_p").alias("_bp"), F.sum("_n").alias("_bn"),
+        )
     else:
-        per = b.groupBy(*keys, "_b").agg(F.sum(pos).alias("_p"), F.sum(neg).alias("_n")).withColumn("_nin", F.lit(0))
-    tot = per.groupBy(*keys, "_b").agg(F.sum("_n").alias("_bn"))
+        inner = b.groupBy(*keys, "_b").agg(F.sum(pos).alias("_bp"), F.sum(neg).alias("_bn")).withColumn(
+            "_in", 0.5 * F.col("_bp") * F.col("_bn")
+        )
+    # one row per bucket: negatives in earlier buckets
     w_b = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    tot = tot.withColumn("_nbefore", F.coalesce(F.sum("_bn").over(w_b), F.lit(0)))
-    contrib = F.col("_p") * (F.col("_nbefore") + F.col("_nin") + 0.5 * F.col("_n"))
-    a = per.join(tot, keys + ["_b"]).groupBy(*keys).agg(
-        F.sum(contrib).alias("_num"), F.sum("_p").alias("_P"), F.sum("_n").alias("_N")
+    inner = inner.withColumn("_nbefore", F.coalesce(F.sum("_bn").over(w_b), F.lit(0)))
+    a = inner.groupBy(*keys).agg(
+        F.sum(F.col("_in") + F.col("_bp") * F.col("_nbefore")).alias("_num"), F.sum("_bp").alias("_P"),
+        F.sum("_bn").alias("_N"),
     )
     return a.select(
         *keys, F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_num") / (F.col("_P") * F.col("_N"))).alias("roc_auc")
@@ -106,8 +126,9 @@ def _scored(pred: DataFrame, keys: list[str] = ("run_id",)) -> DataFrame:
 
 def roc_auc(pred: DataFrame) -> DataFrame:
     """AUC of each binary run with both labels present."""
-    s = _scored(pred).where(_binary(None) & (F.col("n_pos") > 0) & (F.col("n_neg") > 0))
-    auc = roc_auc_by(held_out(pred), ["run_id"])
+    rows = held_out_table(pred)
+    s = run_sums(rows, ["run_id"]).where(_binary(None) & (F.col("n_pos") > 0) & (F.col("n_neg") > 0))
+    auc = roc_auc_by(rows, ["run_id"])
     return s.join(auc, "run_id").select(
         "run_id", F.col("n").cast("bigint").alias("n"), F.col("n_pos").cast("bigint").alias("n_pos"), "roc_auc"
     )
@@ -115,8 +136,9 @@ def roc_auc(pred: DataFrame) -> DataFrame:
 
 def approx_roc_auc(pred: DataFrame, n_buckets: int = 65536) -> DataFrame:
     """AUC from binned scores: one row per (run, bucket) is all that is sorted."""
-    s = _scored(pred).where(_binary(None) & (F.col("n_pos") > 0) & (F.col("n_neg") > 0))
-    auc = roc_auc_by(held_out(pred), ["run_id"], n_buckets=n_buckets, exact=False)
+    rows = held_out_table(pred)
+    s = run_sums(rows, ["run_id"]).where(_binary(None) & (F.col("n_pos") > 0) & (F.col("n_neg") > 0))
+    auc = roc_auc_by(rows, ["run_id"], n_buckets=n_buckets, exact=False)
     return s.join(auc, "run_id").select("run_id", F.col("n").cast("bigint").alias("n"), "roc_auc")
 
 
@@ -171,9 +193,12 @@ def precision_recall_f1(pred: DataFrame) -> DataFrame:
     )
 
 
-def run_metrics(pred: DataFrame) -> DataFrame:
-    """Every metric per held-out run, NULL where it does not apply."""
-    rows = held_out(pred)
+def run_metrics(pred: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """Every metric per held-out run, NULL where it does not apply.
+
+    ``rows`` are the cleaned held-out rows when the caller already has them.
+    """
+    rows = held_out_table(pred) if rows is None else rows
     s = run_sums(rows, ["run_id"])
     folds = rows.groupBy("run_id", "fold").count().groupBy("run_id").agg(
         F.count(F.col("fold")).alias("folds")
@@ -209,9 +234,9 @@ def cv_scoring(pred: DataFrame) -> DataFrame:
     )
 
 
-def fold_scores(pred: DataFrame) -> DataFrame:
+def fold_scores(pred: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """RMSE and AUC of every run within each fold; rows without a fold belong to none."""
-    rows = held_out(pred).where(F.col("fold").isNotNull())
+    rows = (held_out_table(pred) if rows is None else rows).where(F.col("fold").isNotNull())
     s = run_sums(rows, ["run_id", "fold"])
     auc = roc_auc_by(rows, ["run_id", "fold"])
     both = _binary(None) & (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
@@ -224,8 +249,9 @@ def fold_scores(pred: DataFrame) -> DataFrame:
 
 def model_leaderboard(pred: DataFrame, n: int = 10) -> DataFrame:
     """Top runs per project by held-out score (AUC, else -RMSE), with the spread over folds."""
-    m = run_metrics(pred)
-    f = fold_scores(pred)
+    rows = held_out_table(pred)
+    m = run_metrics(pred, rows)
+    f = fold_scores(pred, rows)
     run_kind = m.select("run_id", "project", "model_name", "n", F.col("roc_auc").isNotNull().alias("_auc"),
                         F.coalesce(F.col("roc_auc"), -F.col("rmse")).alias("score_val"))
     fs = f.join(run_kind.select("run_id", "_auc"), "run_id").select(
