@@ -9,10 +9,10 @@ it is computed over score buckets so that no run is sorted in one task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabsmith.session import materialize
 
 EPS = 1e-15
 
@@ -33,13 +33,13 @@ def held_out(pred: DataFrame) -> DataFrame:
 
 
 def held_out_table(pred: DataFrame) -> DataFrame:
-    """``held_out`` written once to the checkpoint folder, for metrics that read it several times.
+    """``held_out`` kept by the executors (memory, then local disk) for metrics that read it several times.
 
     Each reader would otherwise repeat the de-duplicating shuffle over every
     column (filters pushed below it make the copies differ, so Spark cannot
-    reuse one exchange); writing the cleaned rows once also cuts the lineage.
+    reuse one exchange). A lost executor's blocks are rebuilt from lineage.
     """
-    return materialize(held_out(pred), "held-out")
+    return held_out(pred).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _is01(c: Column) -> Column:

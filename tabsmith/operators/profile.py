@@ -591,122 +591,35 @@ def approx_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def approx_distinct(df: DataFrame, rsd: float = 0.015) -> DataFrame:
-    """HyperLogLog++ distinct counts of every column, from one aggregate."""
-    flds = C.fields(df)
-    aggs = [F.count(F.lit(1)).alias("_n")] + [
-        F.approx_count_distinct(_text_for_distinct(f.name, f.dataType), rsd).alias(f"_d{i}") for i, f in enumerate(flds)
-    ]
-    row = df.agg(*aggs)
-    return row.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(f.name).alias("column"), F.col("_n").alias("n"), F.col(f"_d{i}").alias("approx_distinct"))
-                      for i, f in enumerate(flds)])
-        ).alias("e")
-    ).select("e.column", F.col("e.n").cast("bigint").alias("n"), F.col("e.approx_distinct").cast("bigint").alias("approx_distinct"))
-
-
-def column_profile(df: DataFrame) -> DataFrame:
-    """Per column: n, count, missing, distinct and uniqueness, with mean, min and max of numbers.
-
-    The distinct counts come from the shared frequency table; the numeric
-    statistics from one more aggregate over the unpivoted values, which keeps
-    infinities (so a mean may be infinite) and leaves NaN out.
-    """
-    card = cardinality(df)
-    long = _numeric_long(df)
-    stats = long.groupBy("column").agg(F.avg("x").alias("mean"), F.min("x").alias("min"), F.max("x").alias("max"))
-    return card.join(stats, "column", "left").select(
-        "column", "n", "count",
-        (F.col("n") - F.col("count")).cast("bigint").alias("n_missing"),
-        "p_missing", "n_distinct", "is_unique", "mean", "min", "max",
-    )
-
-
-def first_values(df: DataFrame, order_by: str, n: int = 5) -> DataFrame:
-    """The first ``n`` non-missing values of each column, with their 1-based row positions.
-
-    ``order_by`` must be numeric and order every row; rows sharing a key must
-    be copies. Per column, the ``n`` smallest keys holding a value are a
-    top-n that each task cuts before the shuffle. A row's position is the
-    number of rows with a smaller key, counted for those few keys in one
-    scan, plus its place among the copies of its key.
-    """
-    from tabsmith.functions.ordering import count_below
-
-    flds = [f for f in df.schema.fields if f.name != order_by]
-    long = C.long_values(df, flds, _value_text_for_list, keep=[order_by]).where(F.col("value").isNotNull())
-    w = Window.partitionBy("column").orderBy(C.q(order_by), F.col("value"))
-    top = long.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
-    top = top.withColumn(
-        "_tie", F.row_number().over(Window.partitionBy("column", order_by).orderBy("value"))
-    ).select("column", F.col(order_by).alias("_k"), "value", "_tie")
-    rows = top.collect()  # at most n rows per column
-    below = count_below(df, order_by, [float(r["_k"]) for r in rows])
-    out = [(r["column"], int(below[float(r["_k"])] + r["_tie"]), r["value"]) for r in rows]
-    return df.sparkSession.createDataFrame(out, "column string, pos bigint, value string")
-
-
-def _value_text_for_list(name: str, dt: T.DataType) -> Column:
+def _distinct_key(name: str, dt: T.DataType) -> Column:
+    """The value itself, NaN as missing and -0.0 as 0.0: what two equal values share."""
+    c = C.q(name)
     if C.is_floating(dt):
-        return C.value_text_expr(C.q(name), dt)
-    if C.is_numeric(dt) or C.is_string(dt) or C.is_boolean(dt):
-        return C.value_text(name, dt)
-    return C.q(name).cast("string")
+        return F.when(~F.isnan(c), c + F.lit(0.0))
+    return c
 
 
-def monotonicity(df: DataFrame, order_by: list[str], n_buckets: int | None = None) -> DataFrame:
-    """Whether each numeric column rises or falls along the order of ``order_by``.
+def approx_distinct(df: DataFrame, rsd: float = 0.015) -> DataFrame:
+    """HyperLogLog++ distinct counts of every column.
 
-    Rows are cut into ranges of the first order key (from a quantile sketch);
-    consecutive non-missing values are compared inside each range by a window
-    over that range only, and across ranges by comparing each range's last
-    value with the next range's first, a table of one row per range. No
-    column is ever ordered in a single task.
+    Values are unpivoted as 64-bit hashes of their typed form, so one sketch
+    per column is built by a grouped aggregate: each task keeps one small
+    sketch per column and the per-column merges run in parallel.
     """
-    from tabsmith.functions.ordering import default_buckets, range_bounds, with_buckets
-
-    flds = [f for f in _numeric_fields(df) if f.name not in order_by]
-    lead_key = order_by[0]
-    kdt = df.schema[lead_key].dataType
-    kexpr = F.unix_micros(C.q(lead_key)).cast("double") if isinstance(kdt, (T.TimestampType, T.TimestampNTZType)) \
-        else C.q(lead_key).cast("double")
-    keyed = df.withColumn("_key", kexpr)
-    bounds = range_bounds(keyed, "_key", n_buckets or default_buckets(df))
-    keyed = with_buckets(keyed, [("_key", bounds, "_b")])
-    long = C.long_values(keyed, flds, C.as_double, keep=["_b", *order_by]).withColumnRenamed("value", "x")
-    long = long.where(F.col("x").isNotNull())
-    w = Window.partitionBy("column", "_b").orderBy(*[C.q(k) for k in order_by])
-    steps = long.withColumn("_prev", F.lag("x").over(w)).where(F.col("_prev").isNotNull())
-    inner = steps.groupBy("column").agg(
-        F.bool_and(F.col("x") >= F.col("_prev")).alias("inc"),
-        F.bool_and(F.col("x") <= F.col("_prev")).alias("dec"),
-        F.bool_and(F.col("x") > F.col("_prev")).alias("sinc"),
-        F.bool_and(F.col("x") < F.col("_prev")).alias("sdec"),
-    )
-    order_struct = F.struct(*[C.q(k) for k in order_by])
-    edges = long.groupBy("column", "_b").agg(
-        F.min_by("x", order_struct).alias("_first"), F.max_by("x", order_struct).alias("_last")
-    )
-    # one row per column and key range
-    we = Window.partitionBy("column").orderBy("_b")
-    cross = edges.withColumn("_prev", F.lag("_last").over(we)).where(F.col("_prev").isNotNull()).groupBy("column").agg(
-        F.bool_and(F.col("_first") >= F.col("_prev")).alias("inc"),
-        F.bool_and(F.col("_first") <= F.col("_prev")).alias("dec"),
-        F.bool_and(F.col("_first") > F.col("_prev")).alias("sinc"),
-        F.bool_and(F.col("_first") < F.col("_prev")).alias("sdec"),
+    flds = C.fields(df)
+    long = df.select(
+        F.explode(F.array(*[
+            F.struct(F.lit(f.name).alias("column"), F.xxhash64(_distinct_key(f.name, f.dataType)).alias("h"),
+                     _distinct_key(f.name, f.dataType).isNull().alias("_nul"))
+            for f in flds
+        ])).alias("e")
+    ).select("e.*")
+    per = long.groupBy("column").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.approx_count_distinct(F.when(~F.col("_nul"), F.col("h")), rsd).alias("approx_distinct"),
     )
     names = df.sparkSession.createDataFrame([(f.name,) for f in flds], "column string")
-    both = names.join(inner, "column", "left").join(
-        cross.select("column", *[F.col(c).alias(f"x_{c}") for c in ("inc", "dec", "sinc", "sdec")]), "column", "left"
-    )
-
-    def flag(c: str) -> Column:
-        return F.coalesce(F.col(c), F.lit(True)) & F.coalesce(F.col(f"x_{c}"), F.lit(True))
-
-    inc, dec, sinc, sdec = flag("inc"), flag("dec"), flag("sinc"), flag("sdec")
-    code = F.when(sinc, 2).when(inc & ~dec, 1).when(inc & dec, 1).when(sdec, -2).when(dec, -1).otherwise(0)
-    return both.select(
-        "column", inc.alias("increasing"), dec.alias("decreasing"), sinc.alias("strictly_increasing"),
-        sdec.alias("strictly_decreasing"), code.cast("bigint").alias("code"),
+    return names.join(per, "column", "left").select(
+        "column", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+        F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("bigint").alias("approx_distinct"),
     )
