@@ -346,3 +346,13 @@ SELECT n.project, (coalesce(mx.m, 0) + n.k)::BIGINT AS id, strftime(n.t AT TIME
        '{}' AS config
 FROM n LEFT JOIN mx USING (project)
 """
+
+
+def lookup_entry(ledger: DataFrame, names: DataFrame) -> DataFrame:
+    """For each (project, filename) asked for, the ledger entry with that name and the lowest id.
+
+    Names without an entry give no row.
+    """
+    asked = names.select("project", "filename").distinct()
+    hits = ledger.join(asked, ["project", "filename"], "left_semi")
+    return hits.groupBy("project", "filename").agg(F.min_by(F.struct(*LEDGER_COLUMNS), F.col("id")).alias("e")).select("e.*")

@@ -623,3 +623,9 @@ def approx_distinct(df: DataFrame, rsd: float = 0.015) -> DataFrame:
         "column", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
         F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("bigint").alias("approx_distinct"),
     )
+
+
+def select_by_type(df: DataFrame, kind: str) -> DataFrame:
+    """Only the numeric (integer, floating, decimal) or only the string columns; booleans are in neither."""
+    pick = {"numeric": C.is_numeric, "string": C.is_string}[kind]
+    return df.select(*[C.q(f.name) for f in df.schema.fields if pick(f.dataType)])

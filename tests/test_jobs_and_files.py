@@ -120,3 +120,31 @@ def test_detect_task_explicit_values_win(spark, sf001, scratch):
     spec = pages.run_detect_task(spark, sf001, scratch, explicit)
     assert spec.where("project = 'loan-repayment-s5'").first()["metric"] == "roc_auc"
     assert spark.read.json(f"{scratch}/task_spec").count() == load(spark, sf001, "competitions").count()
+
+
+def test_read_experiments_round_trip(spark, sf001, scratch):
+    runs = load(spark, sf001, "experiment_runs")
+    runs.write.json(f"{scratch}/logs")
+    back = files.read_experiments(spark, f"{scratch}/logs/*.json", kind="log", multiline=False)
+    assert back.count() == runs.count()
+    assert back.where(F.col("git").isNull()).count() == runs.where(F.col("git").isNull()).count()
+    assert files.read_experiments(spark, f"{scratch}/none/*.json").count() == 0
+
+
+def test_lookup_select_and_roles(spark, sf001):
+    from tabsmith.operators import ledger as L
+    from tabsmith.operators import models as MD
+    from tabsmith.operators import profile as P
+
+    led = load(spark, sf001, "ledger")
+    names = led.select("project", "filename").union(spark.createDataFrame([("nope", "x.csv")], "project string, filename string"))
+    found = L.lookup_entry(led, names)
+    assert found.count() == led.select("project", "filename").distinct().count()
+    want = led.groupBy("project", "filename").agg(F.min("id").alias("id"))
+    assert rows_of(found.select("project", "filename", "id").collect()) == rows_of(want.collect())
+    train = load(spark, sf001, "loan_train")
+    assert P.select_by_type(train, "string").columns == [c for c, t in train.dtypes if t == "string"]
+    spec = MD.spec_from_sample(load(spark, sf001, "loan_sample"))
+    assert (spec.id_column, spec.target) == ("id", "loan_paid_back")
+    kept = MD.feature_frame(train, MD.TaskSpec(target="loan_paid_back", ignored=("gender", "loan_paid_back", "id")))
+    assert "gender" not in kept.columns and "loan_paid_back" in kept.columns and "id" in kept.columns
