@@ -152,3 +152,124 @@ def approx_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.approx_distinct(load(spark, data_dir, "predictions")).unionByName(
         P.approx_distinct(_train(spark, data_dir))
     )
+
+
+# Reference SQL (DuckDB) for the profile of the loan train table. NaN becomes NULL and -0.0
+# becomes 0.0 in the floating columns, as the profile operators treat them.
+_LOAN_TRAIN_CLEAN = """
+WITH c AS (SELECT * REPLACE (
+    nullif(annual_income, 'NaN'::DOUBLE) + 0.0 AS annual_income,
+    nullif(debt_to_income_ratio, 'NaN'::DOUBLE) + 0.0 AS debt_to_income_ratio,
+    nullif(loan_amount, 'NaN'::DOUBLE) + 0.0 AS loan_amount,
+    nullif(interest_rate, 'NaN'::DOUBLE) + 0.0 AS interest_rate) FROM loan_train),
+u AS (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM c) ON COLUMNS(*) INTO NAME "column" VALUE v),
+f AS (SELECT "column", v, count(*) AS k FROM u GROUP BY ALL),
+d AS (SELECT "column", count(*) AS n_distinct, count(*) FILTER (WHERE k = 1) AS n_unique, sum(k) AS cnt
+      FROM f GROUP BY ALL),
+names AS (SELECT column_name AS "column", column_type AS t FROM (DESCRIBE loan_train)),
+n AS (SELECT count(*) AS n FROM loan_train),
+x AS (UNPIVOT (SELECT COLUMNS(* EXCLUDE (gender, marital_status, education_level, employment_status,
+                                         loan_purpose, grade_subgrade))::DOUBLE FROM c)
+      ON COLUMNS(*) INTO NAME "column" VALUE x)
+"""
+
+MISSING_COUNTS_SQL = _LOAN_TRAIN_CLEAN + """
+SELECT names."column", (n.n - coalesce(d.cnt, 0))::BIGINT AS n_missing, (n.n - coalesce(d.cnt, 0)) / n.n AS p_missing
+FROM names CROSS JOIN n LEFT JOIN d USING ("column") WHERE n.n - coalesce(d.cnt, 0) > 0
+"""
+
+CARDINALITY_SQL = _LOAN_TRAIN_CLEAN + """
+SELECT names."column", n.n::BIGINT AS n, coalesce(d.cnt, 0)::BIGINT AS count,
+       coalesce(d.n_distinct, 0)::BIGINT AS n_distinct, coalesce(d.n_unique, 0)::BIGINT AS n_unique,
+       d.n_distinct / d.cnt AS p_distinct, d.n_unique / d.cnt AS p_unique,
+       coalesce(d.n_distinct, 0) = coalesce(d.cnt, 0) AS is_unique, (n.n - coalesce(d.cnt, 0)) / n.n AS p_missing
+FROM names CROSS JOIN n LEFT JOIN d USING ("column")
+"""
+
+SEMANTIC_TYPES_SQL = _LOAN_TRAIN_CLEAN + """
+SELECT names."column", coalesce(d.n_distinct, 0)::BIGINT AS n_distinct,
+       CASE WHEN t = 'BOOLEAN' THEN 'Boolean'
+            WHEN t IN ('BIGINT', 'DOUBLE', 'INTEGER') THEN
+                 CASE WHEN coalesce(d.n_distinct, 0) <= 5 THEN 'Categorical' ELSE 'Numeric' END
+            WHEN t = 'VARCHAR' THEN
+                 CASE WHEN coalesce(d.n_distinct, 0) <= 50 AND coalesce(d.n_distinct, 0) < coalesce(d.cnt, 0) / 2
+                      THEN 'Categorical' ELSE 'Text' END
+            ELSE 'Unsupported' END AS semantic_type
+FROM names LEFT JOIN d USING ("column")
+"""
+
+VALUE_COUNTS_SQL = _LOAN_TRAIN_CLEAN + """,
+g AS (SELECT "column", CASE v WHEN 'inf' THEN 'Infinity' WHEN '-inf' THEN '-Infinity' ELSE v END AS value, k FROM f)
+SELECT "column", value, k::BIGINT AS freq,
+       row_number() OVER (PARTITION BY "column" ORDER BY k DESC, value)::BIGINT AS rank
+FROM g
+"""
+
+SPECIAL_COUNTS_SQL = _LOAN_TRAIN_CLEAN + """
+SELECT "column", count(*) FILTER (WHERE x = 0)::BIGINT AS n_zeros, count(*) FILTER (WHERE x = 0) / any_value(n.n) AS p_zeros,
+       count(*) FILTER (WHERE x < 0)::BIGINT AS n_negative, count(*) FILTER (WHERE x < 0) / any_value(n.n) AS p_negative,
+       count(*) FILTER (WHERE isinf(x))::BIGINT AS n_infinite, count(*) FILTER (WHERE isinf(x)) / any_value(n.n) AS p_infinite
+FROM x CROSS JOIN n GROUP BY "column"
+"""
+
+DESCRIBE_NUMERIC_SQL = _LOAN_TRAIN_CLEAN + """
+SELECT "column", count(*)::BIGINT AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max
+FROM x GROUP BY "column"
+"""
+
+QUANTILES_SQL = _LOAN_TRAIN_CLEAN + """,
+q AS (SELECT "column", quantile_cont(x, 0.05) AS p05, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50,
+             quantile_cont(x, 0.75) AS p75, quantile_cont(x, 0.95) AS p95 FROM x GROUP BY "column"),
+m AS (SELECT x."column", quantile_cont(abs(x.x - q.p50), 0.5) AS mad FROM x JOIN q USING ("column") GROUP BY x."column")
+SELECT "column", p05, p25, p50, p75, p95, p75 - p25 AS iqr, mad FROM q JOIN m USING ("column")
+"""
+
+MOMENTS_SQL = _LOAN_TRAIN_CLEAN + """,
+fin AS (SELECT * FROM x WHERE NOT isinf(x)),
+a AS (SELECT "column", count(*) AS c, avg(x) AS mean, sum(x) AS sum, min(x) AS min, max(x) AS max,
+             var_samp(x) AS variance FROM fin GROUP BY "column"),
+cm AS (SELECT fin."column", avg((x - a.mean) ^ 2) AS m2, avg((x - a.mean) ^ 3) AS m3, avg((x - a.mean) ^ 4) AS m4
+       FROM fin JOIN a USING ("column") GROUP BY fin."column")
+SELECT "column", c::BIGINT AS count, mean, sum, min, max, max - min AS range,
+       CASE WHEN c >= 2 THEN variance END AS variance, CASE WHEN c >= 2 THEN sqrt(variance) END AS std,
+       CASE WHEN c >= 2 AND mean <> 0 THEN sqrt(variance) / mean END AS cv,
+       CASE WHEN c > 2 AND m2 > 0 THEN sqrt(c * (c - 1)) / (c - 2) * m3 / m2 ^ 1.5 END AS skewness,
+       CASE WHEN c > 3 AND m2 > 0 THEN ((c + 1) * (m4 / m2 ^ 2 - 3) + 6) * (c - 1) / ((c - 2) * (c - 3)) END AS kurtosis
+FROM a JOIN cm USING ("column")
+"""
+
+HISTOGRAM_SQL = _LOAN_TRAIN_CLEAN + """,
+fin AS (SELECT * FROM x WHERE NOT isinf(x)),
+e AS (SELECT "column", min(x) AS lo, max(x) AS hi FROM fin GROUP BY "column"),
+b AS (SELECT fin."column", CASE WHEN hi = lo THEN 1 ELSE least(floor((x - lo) / ((hi - lo) / 50.0)) + 1, 50) END AS bin,
+             lo, hi FROM fin JOIN e USING ("column"))
+SELECT "column", bin::BIGINT AS bin, any_value(lo) + (bin - 1) * ((any_value(hi) - any_value(lo)) / 50.0) AS lower,
+       any_value(lo) + bin * ((any_value(hi) - any_value(lo)) / 50.0) AS upper, count(*)::BIGINT AS freq
+FROM b GROUP BY "column", bin
+"""
+
+TABLE_OVERVIEW_SQL = """
+SELECT count(*)::BIGINT AS n_rows, 13::BIGINT AS n_columns,
+       (coalesce(sum(strlen(gender)), 0) + coalesce(sum(strlen(marital_status)), 0)
+        + coalesce(sum(strlen(education_level)), 0) + coalesce(sum(strlen(employment_status)), 0)
+        + coalesce(sum(strlen(loan_purpose)), 0) + coalesce(sum(strlen(grade_subgrade)), 0)
+        + 8 * (count(id) + count(annual_income) + count(debt_to_income_ratio) + count(credit_score)
+               + count(loan_amount) + count(interest_rate) + count(loan_paid_back)))::BIGINT AS size_bytes,
+       7::BIGINT AS n_numeric, 6::BIGINT AS n_string, 0::BIGINT AS n_boolean, 0::BIGINT AS n_other
+FROM loan_train
+"""
+
+DUPLICATE_ROWS_SQL = """
+SELECT count(*)::BIGINT AS n_rows, (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM loan_train)))::BIGINT AS n_duplicates
+FROM loan_train
+"""
+
+CATEGORICAL_SUMMARY_SQL = _LOAN_TRAIN_CLEAN + """,
+s AS (SELECT f.* FROM f JOIN names USING ("column") WHERE names.t = 'VARCHAR'),
+l AS (SELECT "column", count(*) AS n_levels FROM s GROUP BY "column")
+SELECT s."column", l.n_levels::BIGINT AS n_levels, s.v AS value, s.k::BIGINT AS freq
+FROM s JOIN l USING ("column") WHERE l.n_levels <= 20
+UNION ALL
+SELECT "column", n_levels::BIGINT, NULL, NULL FROM l WHERE n_levels > 20
+"""
