@@ -79,3 +79,43 @@ def run_eda(
         raise
     documents.append_stage_events(spark, out_dir, events[-1:])
     return spark.createDataFrame(events, documents.STAGE_EVENT_SCHEMA)
+
+
+# Reference SQL (DuckDB): the profile of both loan tables, NaN as missing, the target's problem type on its row.
+EDA_PROFILE_SQL = """
+WITH tr AS (SELECT * REPLACE (
+    nullif(annual_income, 'NaN'::DOUBLE) + 0.0 AS annual_income,
+    nullif(debt_to_income_ratio, 'NaN'::DOUBLE) + 0.0 AS debt_to_income_ratio,
+    nullif(loan_amount, 'NaN'::DOUBLE) + 0.0 AS loan_amount,
+    nullif(interest_rate, 'NaN'::DOUBLE) + 0.0 AS interest_rate) FROM loan_train),
+te AS (SELECT * REPLACE (
+    nullif(annual_income, 'NaN'::DOUBLE) + 0.0 AS annual_income,
+    nullif(debt_to_income_ratio, 'NaN'::DOUBLE) + 0.0 AS debt_to_income_ratio,
+    nullif(loan_amount, 'NaN'::DOUBLE) + 0.0 AS loan_amount,
+    nullif(interest_rate, 'NaN'::DOUBLE) + 0.0 AS interest_rate) FROM loan_test),
+u AS (SELECT 'train' AS split, "column", v FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM tr) ON COLUMNS(*) INTO NAME "column" VALUE v)
+      UNION ALL
+      SELECT 'test', "column", v FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM te) ON COLUMNS(*) INTO NAME "column" VALUE v)),
+d AS (SELECT split, "column", count(DISTINCT v) AS nd, count(*) AS cnt FROM u GROUP BY ALL),
+x AS (SELECT 'train' AS split, "column", x FROM (UNPIVOT (SELECT COLUMNS(* EXCLUDE (gender, marital_status,
+          education_level, employment_status, loan_purpose, grade_subgrade))::DOUBLE FROM tr)
+          ON COLUMNS(*) INTO NAME "column" VALUE x)
+      UNION ALL
+      SELECT 'test', "column", x FROM (UNPIVOT (SELECT COLUMNS(* EXCLUDE (gender, marital_status,
+          education_level, employment_status, loan_purpose, grade_subgrade))::DOUBLE FROM te)
+          ON COLUMNS(*) INTO NAME "column" VALUE x)),
+s AS (SELECT split, "column", avg(x) AS mean, min(x) AS min, max(x) AS max FROM x GROUP BY ALL),
+names AS (SELECT 'train' AS split, column_name AS "column" FROM (DESCRIBE loan_train)
+          UNION ALL SELECT 'test', column_name FROM (DESCRIBE loan_test)),
+n AS (SELECT 'train' AS split, count(*) AS n FROM loan_train UNION ALL SELECT 'test', count(*) FROM loan_test),
+pt AS (SELECT 'train' AS split, 'loan_paid_back' AS "column",
+              CASE WHEN k <= 2 THEN 'binary' WHEN k <= 20 THEN 'multiclass'
+                   WHEN k / c < 0.05 AND k <= 50 THEN 'multiclass' ELSE 'regression' END AS problem_type
+       FROM (SELECT count(DISTINCT loan_paid_back) AS k, count(loan_paid_back) AS c FROM loan_train))
+SELECT names.split, names."column", n.n::BIGINT AS n, coalesce(d.cnt, 0)::BIGINT AS count,
+       (n.n - coalesce(d.cnt, 0))::BIGINT AS n_missing, (n.n - coalesce(d.cnt, 0)) / n.n AS p_missing,
+       coalesce(d.nd, 0)::BIGINT AS n_distinct, coalesce(d.nd, 0) = coalesce(d.cnt, 0) AS is_unique,
+       s.mean, s.min, s.max, pt.problem_type
+FROM names JOIN n USING (split) LEFT JOIN d USING (split, "column") LEFT JOIN s USING (split, "column")
+LEFT JOIN pt USING (split, "column")
+"""
