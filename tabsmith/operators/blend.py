@@ -6,60 +6,69 @@ et al., 2004); a run's weight is the number of times it was picked. Runs of
 a project need not cover the same rows: a row's blended value is the
 weighted mean of the picked runs that predicted it, else the plain mean of
 all runs that predicted it. Squared error is a sum over rows, so the effect
-of adding a run is a sum over that run's rows only, and a round is one
-partially aggregated ``groupBy`` over the held-out rows.
+of adding a run is a sum over that run's rows only: a round is one window
+over the runs' predictions of each row and one partially aggregated
+``groupBy`` by run. Only the picks (one per project and round) reach the
+driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabsmith.operators.metrics import held_out
-from tabsmith.session import checkpoint_root
 
 
 def _rows(pred: DataFrame) -> DataFrame:
     return held_out(pred).select("project", "row_id", "run_id", "model_name", "label", F.col("prediction").alias("p"))
 
 
-def _state(rows: DataFrame, weights: DataFrame) -> DataFrame:
-    """Per (project, row): label, the plain mean and the weighted sums of picked runs."""
-    j = rows.join(weights, ["project", "run_id"], "left").fillna(0.0, ["w"])
-    return j.groupBy("project", "row_id").agg(
-        F.first("label").alias("label"),
-        F.avg("p").alias("base"),
-        F.sum(F.col("w") * F.col("p")).alias("s"),
-        F.sum("w").alias("ws"),
-    )
-
+def _with_state(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each held-out row with its row's plain mean and the weighted sums of the picked runs.
 
-def _current(state: DataFrame) -> DataFrame:
-    return state.withColumn("cur", F.when(F.col("ws") > 0, F.col("s") / F.col("ws")).otherwise(F.col("base")))
+    The sums are windows over the predictions of one row, so a round needs
+    a single shuffle by (project, row) whatever the size of a project.
+    """
+    # at most one row per project and round: a bounded broadcast
+    j = rows.join(F.broadcast(weights), ["project", "run_id"], "left").fillna(0.0, ["w"])
+    w = Window.partitionBy("project", "row_id")
+    j = j.select(
+        "*",
+        F.avg("p").over(w).alias("base"),
+        F.sum(F.col("w") * F.col("p")).over(w).alias("s"),
+        F.sum("w").over(w).alias("ws"),
+    )
+    return j.withColumn("cur", F.when(F.col("ws") > 0, F.col("s") / F.col("ws")).otherwise(F.col("base")))
 
 
 def greedy_blend(pred: DataFrame, rounds: int = 8) -> DataFrame:
     """Blend weights per project and run, with the blend's and the plain mean's RMSE."""
     spark = pred.sparkSession
-    rows = _rows(pred)
-    checkpoint_root(spark)
-    rows = rows.checkpoint()
-    weights = spark.createDataFrame([], "project string, run_id string, w double")
+    rows = _rows(pred).persist(StorageLevel.MEMORY_AND_DISK)
+    picked: dict[tuple[str, str], float] = {}
+    schema = "project string, run_id string, w double"
     for _ in range(rounds):
-        cur = _current(_state(rows, weights)).select("project", "row_id", "label", "cur", "s", "ws")
+        weights = spark.createDataFrame([(k[0], k[1], v) for k, v in picked.items()], schema)
+        st = _with_state(rows, weights)
         new = (F.col("s") + F.col("p")) / (F.col("ws") + 1)
-        gain = rows.join(cur.drop("label"), ["project", "row_id"]).groupBy("project", "run_id").agg(
+        gain = st.groupBy("project", "run_id").agg(
             F.sum(F.pow(new - F.col("label"), 2) - F.pow(F.col("cur") - F.col("label"), 2)).alias("delta")
         )
-        # the best candidate per project: one row per project
+        # the best candidate per project: one row per project reaches the driver
         best = gain.where(F.col("delta") < 0).groupBy("project").agg(
             F.min_by("run_id", F.struct("delta", "run_id")).alias("run_id")
-        ).withColumn("w", F.lit(1.0))
-        if best.isEmpty():
+        ).collect()
+        if not best:
             break
-        weights = weights.unionByName(best).groupBy("project", "run_id").agg(F.sum("w").alias("w"))
-        weights = weights.checkpoint()
-    final = _current(_state(rows, weights))
+        for r in best:
+            picked[(r["project"], r["run_id"])] = picked.get((r["project"], r["run_id"]), 0.0) + 1.0
+    weights = spark.createDataFrame([(k[0], k[1], v) for k, v in picked.items()], schema)
+    # one row per (project, row): the blended value and the plain mean
+    final = _with_state(rows, weights).groupBy("project", "row_id").agg(
+        F.first("label").alias("label"), F.first("cur").alias("cur"), F.first("base").alias("base")
+    )
     quality = final.groupBy("project").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.sqrt(F.avg(F.pow(F.col("cur") - F.col("label"), 2))).alias("blend_rmse"),
