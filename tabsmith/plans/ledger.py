@@ -86,3 +86,22 @@ def run_ledger_export(spark: SparkSession, data_dir: str, out_dir: str) -> dict[
     from tabsmith.sources.files import export_ledger
 
     return export_ledger(_ledger(spark, data_dir), out_dir)
+
+
+def run_append_submissions(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Append one entry per test prediction run to the ledger and store it per project.
+
+    The stored ledger is written to a new folder, never over the one read;
+    the entries are numbered from the ledger as read, so a rerun writes
+    the same rows.
+    """
+    from tabsmith.sources.tables import LEDGER_COLUMNS
+
+    led = _ledger(spark, data_dir)
+    new = L.new_entries_from_runs(led, load(spark, data_dir, "predictions"))
+    merged = led.select(*LEDGER_COLUMNS).unionByName(new.select(*LEDGER_COLUMNS))
+    (
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("project").parquet(f"{out_dir}/ledger")
+    )
+    return spark.read.parquet(f"{out_dir}/ledger")

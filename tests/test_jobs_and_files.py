@@ -148,3 +148,13 @@ def test_lookup_select_and_roles(spark, sf001):
     assert (spec.id_column, spec.target) == ("id", "loan_paid_back")
     kept = MD.feature_frame(train, MD.TaskSpec(target="loan_paid_back", ignored=("gender", "loan_paid_back", "id")))
     assert "gender" not in kept.columns and "loan_paid_back" in kept.columns and "id" in kept.columns
+
+
+def test_append_submissions_stores_ledger_with_new_entries(spark, sf001, scratch):
+    first = ledger.run_append_submissions(spark, sf001, scratch).count()
+    new = ledger.append_submissions(spark, sf001)
+    src = load(spark, sf001, "ledger")
+    assert first == src.count() + new.count()
+    again = ledger.run_append_submissions(spark, sf001, scratch)
+    assert again.count() == first
+    assert again.groupBy("project", "id").count().where("count > 1").count() == 0
