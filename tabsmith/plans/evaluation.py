@@ -90,3 +90,12 @@ def run_prediction_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> D
             .partitionBy("project").parquet(f"{out_dir}/{name}")
         )
     return spark.read.parquet(f"{out_dir}/clean")
+
+
+# Reference SQL (DuckDB): exact copies once, unusable rows left out.
+PREDICTION_INGEST_SQL = """
+SELECT DISTINCT * FROM predictions
+WHERE prediction IS NOT NULL AND NOT isnan(prediction)
+  AND NOT (split = 'oof' AND (label IS NULL OR fold IS NULL))
+  AND NOT (split = 'test' AND label IS NOT NULL)
+"""

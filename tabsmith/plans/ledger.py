@@ -105,3 +105,7 @@ def run_append_submissions(spark: SparkSession, data_dir: str, out_dir: str) ->
         .partitionBy("project").parquet(f"{out_dir}/ledger")
     )
     return spark.read.parquet(f"{out_dir}/ledger")
+
+
+# Reference SQL (DuckDB): the exported rows, in export order.
+LEDGER_EXPORT_SQL = "SELECT * FROM ledger ORDER BY project, id"

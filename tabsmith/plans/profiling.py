@@ -273,3 +273,95 @@ FROM s JOIN l USING ("column") WHERE l.n_levels <= 20
 UNION ALL
 SELECT "column", n_levels::BIGINT, NULL, NULL FROM l WHERE n_levels > 20
 """
+
+_SEMANTIC = SEMANTIC_TYPES_SQL.replace("SELECT names.\"column\", coalesce(d.n_distinct, 0)::BIGINT AS n_distinct,", "SELECT names.\"column\", names.t, d.cnt, coalesce(d.n_distinct, 0)::BIGINT AS n_distinct,", 1)
+
+TABLE_PROFILE_SQL = """
+WITH st AS (""" + _SEMANTIC + """)
+SELECT (SELECT count(*) FROM loan_train)::BIGINT AS n, count(*)::BIGINT AS n_var,
+       sum((SELECT count(*) FROM loan_train) - coalesce(cnt, 0))::BIGINT AS n_cells_missing,
+       sum((SELECT count(*) FROM loan_train) - coalesce(cnt, 0)) / ((SELECT count(*) FROM loan_train) * count(*)) AS p_cells_missing,
+       count(*) FILTER (WHERE coalesce(cnt, 0) < (SELECT count(*) FROM loan_train))::BIGINT AS n_vars_with_missing,
+       count(*) FILTER (WHERE coalesce(cnt, 0) = 0)::BIGINT AS n_vars_all_missing,
+       count(*) FILTER (WHERE semantic_type = 'Numeric')::BIGINT AS n_numeric,
+       count(*) FILTER (WHERE semantic_type = 'Categorical')::BIGINT AS n_categorical,
+       count(*) FILTER (WHERE semantic_type = 'Text')::BIGINT AS n_text,
+       count(*) FILTER (WHERE semantic_type = 'Boolean')::BIGINT AS n_boolean
+FROM st
+"""
+
+TOP_VALUE_SQL = """
+WITH st AS (""" + _SEMANTIC + """),
+""" + _LOAN_TRAIN_CLEAN.strip()[len("WITH "):] + """
+SELECT f."column", arg_min(f.v, (-f.k, f.v)) AS top, max(f.k)::BIGINT AS freq
+FROM f JOIN st USING ("column") WHERE st.semantic_type IN ('Categorical', 'Boolean') GROUP BY f."column"
+"""
+
+IMBALANCE_SQL = """
+WITH st AS (""" + _SEMANTIC + """),
+""" + _LOAN_TRAIN_CLEAN.strip()[len("WITH "):] + """,
+e AS (SELECT "column", count(*) AS k, -sum(k * 1.0 / tot * log2(k * 1.0 / tot)) AS h
+      FROM (SELECT *, sum(k) OVER (PARTITION BY "column") AS tot FROM f) GROUP BY "column")
+SELECT st."column", coalesce(e.k, 0)::BIGINT AS n_classes,
+       CASE WHEN e.k = 1 THEN 0.0 WHEN e.k > 1 THEN 1 - e.h / log2(e.k) END AS imbalance
+FROM st LEFT JOIN e USING ("column") WHERE st.semantic_type IN ('Categorical', 'Boolean')
+"""
+
+INFER_PROBLEM_TYPE_SQL = """
+WITH t AS (SELECT count(DISTINCT loan_paid_back) AS u, count(loan_paid_back) AS n FROM loan_train),
+p AS (SELECT project, count(DISTINCT label) AS u, count(label) AS n FROM predictions
+      WHERE split = 'oof' AND label IS NOT NULL AND NOT isnan(label) GROUP BY project)
+SELECT 'loan_paid_back' AS target, 'loan-repayment-s5' AS project, n::BIGINT AS n, u::BIGINT AS n_distinct,
+       CASE WHEN u <= 2 THEN 'binary' WHEN u <= 20 THEN 'multiclass' WHEN u / n < 0.05 AND u <= 50 THEN 'multiclass'
+            ELSE 'regression' END AS problem_type FROM t
+UNION ALL
+SELECT 'label', project, n::BIGINT, u::BIGINT,
+       CASE WHEN u <= 2 THEN 'binary' WHEN u / n < 0.05 AND u <= 50 THEN 'multiclass' ELSE 'regression' END FROM p
+"""
+
+TEXT_LENGTHS_SQL = """
+WITH u AS (UNPIVOT (SELECT gender, marital_status, education_level, employment_status, loan_purpose, grade_subgrade
+                    FROM loan_train) ON COLUMNS(*) INTO NAME "column" VALUE v
+           UNION ALL
+           UNPIVOT (SELECT project, kind, url, html, tree, body_text FROM comp_pages) ON COLUMNS(*) INTO NAME "column" VALUE v),
+l AS (SELECT "column", length(v) AS length FROM u),
+s AS (SELECT "column", min(length) AS mn, avg(length) AS mean, quantile_cont(length, 0.5) AS med, max(length) AS mx
+      FROM l GROUP BY "column")
+SELECT "column", length::BIGINT AS length, count(*)::BIGINT AS freq, any_value(mn)::BIGINT AS min_length,
+       any_value(mean) AS mean_length, any_value(med)::DOUBLE AS median_length, any_value(mx)::BIGINT AS max_length
+FROM l JOIN s USING ("column") GROUP BY "column", length
+"""
+
+TARGET_SUMMARY_SQL = """
+WITH v AS (SELECT CASE WHEN loan_paid_back IS NULL THEN '<NA>' ELSE loan_paid_back::VARCHAR END AS value FROM loan_train),
+c AS (SELECT value, count(*) AS count FROM v GROUP BY value),
+fv AS (SELECT string_agg(t, ',' ORDER BY id, t) AS first_values
+       FROM (SELECT id, loan_paid_back::VARCHAR AS t FROM loan_train WHERE loan_paid_back IS NOT NULL
+             ORDER BY id, t LIMIT 5))
+SELECT value, count::BIGINT AS count, count / sum(count) OVER () AS share, 'bigint' AS dtype,
+       (SELECT count(DISTINCT loan_paid_back) FROM loan_train)::BIGINT AS n_unique,
+       (SELECT first_values FROM fv) AS first_values
+FROM c
+"""
+
+PROFILE_ALERTS_SQL = """
+WITH card AS (""" + CARDINALITY_SQL + """),
+sp AS (""" + SPECIAL_COUNTS_SQL + """),
+j AS (SELECT card.*, sp.p_zeros FROM card LEFT JOIN sp USING ("column"))
+SELECT "column", 'MISSING' AS alert, p_missing AS share FROM j WHERE p_missing > 0.01
+UNION ALL SELECT "column", 'UNIQUE', 1.0 FROM j WHERE n_distinct = count AND count > 0
+UNION ALL SELECT "column", 'ZEROS', p_zeros FROM j WHERE p_zeros > 0.01
+"""
+
+FIRST_VALUES_SQL = """
+WITH c AS (SELECT * REPLACE (
+    nullif(annual_income, 'NaN'::DOUBLE) AS annual_income,
+    nullif(debt_to_income_ratio, 'NaN'::DOUBLE) AS debt_to_income_ratio,
+    nullif(loan_amount, 'NaN'::DOUBLE) AS loan_amount,
+    nullif(interest_rate, 'NaN'::DOUBLE) AS interest_rate) FROM loan_train),
+o AS (SELECT row_number() OVER (ORDER BY id) AS pos, COLUMNS(* EXCLUDE (id))::VARCHAR FROM c),
+u AS (UNPIVOT o ON COLUMNS(* EXCLUDE (pos)) INTO NAME "column" VALUE v),
+r AS (SELECT *, row_number() OVER (PARTITION BY "column" ORDER BY pos) AS k FROM u)
+SELECT "column", pos::BIGINT AS pos, CASE v WHEN 'inf' THEN 'Infinity' WHEN '-inf' THEN '-Infinity' ELSE v END AS value
+FROM r WHERE k <= 5
+"""
