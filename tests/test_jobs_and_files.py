@@ -15,7 +15,7 @@ from conftest import rows_of
 from tabsmith.operators import validate as V
 from tabsmith.plans import eda, evaluation, ledger, pages, stages, submission
 from tabsmith.sources import files
-from tabsmith.sources.tables import LEDGER_COLUMNS, SCHEMAS, load
+from tabsmith.sources.tables import SCHEMAS, load
 
 
 def test_ledger_export_round_trip(spark, sf001, scratch):
