@@ -58,3 +58,30 @@ def run_detect_task(spark: SparkSession, data_dir: str, out_dir: str, explicit:
     spec = X.apply_overrides(detect_task(spark, data_dir), explicit)
     spec.write.mode("overwrite").json(f"{out_dir}/task_spec")
     return spec
+
+
+# Reference SQL (DuckDB) for task detection; the phrase lists are those of ``extract.METRIC_PHRASES``,
+# ``MULTICLASS_PHRASES`` and ``BINARY_PHRASES``.
+DETECT_TASK_SQL = r"""
+WITH d AS (SELECT project, lower(regexp_replace(description, '\s+', ' ', 'g')) AS t FROM competitions),
+m(metric, phrase, i) AS (VALUES
+    ('roc_auc', 'auc', 0), ('roc_auc', 'roc', 0), ('roc_auc', 'area under curve', 0),
+    ('root_mean_squared_error', 'rmse', 1), ('root_mean_squared_error', 'root mean squared error', 1),
+    ('mean_absolute_error', 'mae', 2), ('mean_absolute_error', 'mean absolute error', 2),
+    ('accuracy', 'accuracy', 3), ('log_loss', 'log loss', 4), ('log_loss', 'logarithmic loss', 4),
+    ('f1', 'f1 score', 5), ('f1', 'f1', 5), ('precision', 'precision', 6), ('recall', 'recall', 7)),
+hits AS (SELECT project, metric, i, length(regexp_extract(t, '^(.*?)\b' || phrase || '\b', 1)) AS pos
+         FROM d, m WHERE regexp_matches(t, '\b' || phrase || '\b')),
+best AS (SELECT project, arg_min(metric, (pos, i)) AS metric FROM hits GROUP BY project),
+ty AS (SELECT project,
+              CASE WHEN regexp_matches(t, '\b(multiclass|multi-class|3 or more categories)\b') THEN 'multiclass'
+                   WHEN regexp_matches(t, '\bprobabilit|\b(0 or 1|true or false|binary|positive class)\b') THEN 'binary'
+                   ELSE 'regression' END AS problem_type FROM d),
+r AS (SELECT ty.project, ty.problem_type,
+             coalesce(best.metric, CASE ty.problem_type WHEN 'binary' THEN 'roc_auc' WHEN 'multiclass' THEN 'accuracy'
+                                                       ELSE 'mean_absolute_error' END) AS metric
+      FROM ty LEFT JOIN best USING (project))
+SELECT project, problem_type, metric, metric IN ('roc_auc', 'log_loss') AS needs_probability,
+       NOT (contains(metric, 'error') OR contains(metric, 'loss')) AS higher_is_better
+FROM r
+"""
