@@ -85,3 +85,30 @@ SELECT project, problem_type, metric, metric IN ('roc_auc', 'log_loss') AS needs
        NOT (contains(metric, 'error') OR contains(metric, 'loss')) AS higher_is_better
 FROM r
 """
+
+
+# Reference SQL (DuckDB): records cut at each submission file name, trimmed of Unicode white space.
+SPLIT_PAGE_RECORDS_SQL = r"""
+WITH p AS (SELECT page_id, regexp_extract_all(body_text, '(?i)submission-[0-9]+\.csv') AS markers,
+                  regexp_split_to_array(body_text, '(?i)submission-[0-9]+\.csv') AS pieces FROM comp_pages),
+r AS (SELECT page_id, k, markers[k] || pieces[k + 1] AS record
+      FROM (SELECT *, unnest(range(1, len(markers) + 1)) AS k FROM p))
+SELECT page_id, k::BIGINT AS pos, regexp_replace(record, '^[\s\x0B\x{85}\p{Z}]+|[\s\x0B\x{85}\p{Z}]+$', '', 'g') AS record
+FROM r WHERE k <= 10
+"""
+
+PARSE_PAGE_SCORES_SQL = r"""
+WITH s AS (""" + SPLIT_PAGE_RECORDS_SQL + r"""),
+v AS (SELECT page_id, pos,
+             nullif(regexp_extract(record, '(?i)public[\s:]*(?:score[\s:]*)?(-?[0-9]+(?:\.[0-9]+)?)', 1), '')::DOUBLE AS pub,
+             nullif(regexp_extract(record, '(?i)private[\s:]*(?:score[\s:]*)?(-?[0-9]+(?:\.[0-9]+)?)', 1), '')::DOUBLE AS priv,
+             nullif(regexp_extract(record, '(?i)local[\s:]*(-?[0-9]+(?:\.[0-9]+)?)', 1), '')::DOUBLE AS loc,
+             regexp_extract_all(record, '-?[0-9]+\.[0-9]+')[-1]::DOUBLE AS last_dec,
+             regexp_extract_all(record, '-?[0-9]+')[-1]::DOUBLE AS last_int
+      FROM s)
+SELECT page_id, pos, coalesce(pub, last_dec, CASE WHEN priv IS NULL THEN last_int END) AS public_score,
+       priv AS private_score, loc AS local_score,
+       CASE WHEN pub IS NOT NULL THEN 'label' WHEN last_dec IS NOT NULL THEN 'last_decimal'
+            WHEN priv IS NULL AND last_int IS NOT NULL THEN 'last_integer' END AS score_source
+FROM v
+"""
