@@ -99,3 +99,55 @@ WHERE prediction IS NOT NULL AND NOT isnan(prediction)
   AND NOT (split = 'oof' AND (label IS NULL OR fold IS NULL))
   AND NOT (split = 'test' AND label IS NOT NULL)
 """
+
+
+def _project_metric_sql() -> str:
+    from tabsmith.operators.metrics import _CLEAN_SQL
+    from tabsmith.plans.pages import DETECT_TASK_SQL
+
+    return _CLEAN_SQL + """,
+t AS (SELECT * FROM (""" + DETECT_TASK_SQL + """)),
+k AS (SELECT run_id, any_value(project) AS project, bool_and(label IN (0, 1)) AS b01, bool_and(label = floor(label)) AS whole,
+             count(*) FILTER (WHERE label = 1) AS np, count(*) FILTER (WHERE label = 0) AS nn,
+             sqrt(avg((label - prediction) ^ 2)) AS rmse, avg(abs(label - prediction)) AS mae,
+             avg(CASE WHEN (prediction >= 0.5) = (label = 1) THEN 1 ELSE 0 END) AS acc01,
+             avg(CASE WHEN prediction = label THEN 1 ELSE 0 END) AS accm,
+             avg(CASE WHEN label = 1 THEN -ln(least(greatest(prediction, 1e-15), 1 - 1e-15))
+                      ELSE -ln(1 - least(greatest(prediction, 1e-15), 1 - 1e-15)) END) AS ll,
+             avg((label - prediction) ^ 2) AS brier,
+             count(*) FILTER (WHERE prediction >= 0.5 AND label = 1) AS tp,
+             count(*) FILTER (WHERE prediction >= 0.5 AND label = 0) AS fp,
+             count(*) FILTER (WHERE prediction < 0.5 AND label = 1) AS fn
+      FROM o GROUP BY run_id),
+rk AS (SELECT o.run_id, label, rank() OVER (PARTITION BY o.run_id ORDER BY prediction)
+              + (count(*) OVER (PARTITION BY o.run_id, prediction) - 1) / 2.0 AS ar
+       FROM o JOIN k USING (run_id) WHERE k.b01 AND k.np > 0 AND k.nn > 0),
+a AS (SELECT run_id, (sum(ar) FILTER (WHERE label = 1) - sum(label) * (sum(label) + 1) / 2.0)
+                     / (sum(label) * (count(*) - sum(label))) AS auc FROM rk GROUP BY run_id),
+s AS (SELECT k.*, a.auc,
+             CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS prec,
+             CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS rec FROM k LEFT JOIN a USING (run_id)),
+j AS (SELECT s.project, s.run_id, t.metric,
+             t.metric NOT IN ('root_mean_squared_error', 'mean_absolute_error', 'log_loss', 'brier') AS hib,
+             CASE t.metric
+                  WHEN 'roc_auc' THEN auc
+                  WHEN 'root_mean_squared_error' THEN rmse
+                  WHEN 'mean_absolute_error' THEN mae
+                  WHEN 'accuracy' THEN CASE WHEN b01 THEN acc01 WHEN whole THEN accm END
+                  WHEN 'log_loss' THEN CASE WHEN b01 THEN ll END
+                  WHEN 'brier' THEN CASE WHEN b01 THEN brier END
+                  WHEN 'precision' THEN CASE WHEN b01 THEN prec END
+                  WHEN 'recall' THEN CASE WHEN b01 THEN rec END
+                  WHEN 'f1' THEN CASE WHEN b01 THEN CASE WHEN prec + rec > 0 THEN 2 * prec * rec / (prec + rec) ELSE 0 END END
+             END::DOUBLE AS score
+      FROM s JOIN t USING (project))
+SELECT project, any_value(metric) AS metric, any_value(hib) AS higher_is_better, count(*)::BIGINT AS n_runs,
+       count(score)::BIGINT AS n_scored,
+       arg_min(run_id, (CASE WHEN hib THEN -score ELSE score END, run_id)) FILTER (WHERE score IS NOT NULL) AS best_run,
+       arg_min(score, (CASE WHEN hib THEN -score ELSE score END, run_id)) FILTER (WHERE score IS NOT NULL) AS best_score
+FROM j GROUP BY project
+"""
+
+
+# Reference SQL (DuckDB): each project's runs scored with the metric its description names.
+PROJECT_METRIC_REPORT_SQL = _project_metric_sql()
