@@ -399,9 +399,20 @@ def character_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def simple_lower(text: Column) -> Column:
+    """Lower case by the one-to-one Unicode mapping.
+
+    The JVM's lower case uses the full mapping, which differs for two
+    letters: capital I with dot above becomes 'i' plus a combining dot, and
+    capital sigma becomes final sigma at the end of a word. Both are mapped
+    to their simple lower case first.
+    """
+    return F.lower(F.translate(text, "\u0130\u03a3", "i\u03c3"))
+
+
 def words(text: Column) -> Column:
     """Lower-cased pieces split on white space, stripped of edge punctuation."""
-    pieces = F.split(F.lower(text), r"(?U)\s+")
+    pieces = F.split(simple_lower(text), r"(?U)\s+")
     stripped = F.transform(pieces, lambda w: F.regexp_replace(w, r"^\p{P}+|\p{P}+$", ""))
     return F.filter(stripped, lambda w: w != "")
 

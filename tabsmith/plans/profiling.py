@@ -365,3 +365,18 @@ r AS (SELECT *, row_number() OVER (PARTITION BY "column" ORDER BY pos) AS k FROM
 SELECT "column", pos::BIGINT AS pos, CASE v WHEN 'inf' THEN 'Infinity' WHEN '-inf' THEN '-Infinity' ELSE v END AS value
 FROM r WHERE k <= 5
 """
+
+WORD_COUNTS_SQL = r"""
+WITH u AS (UNPIVOT (SELECT gender, marital_status, education_level, employment_status, loan_purpose, grade_subgrade
+                    FROM loan_train) ON COLUMNS(*) INTO NAME "column" VALUE v
+           UNION ALL SELECT 'notes', notes FROM ledger WHERE notes IS NOT NULL),
+w AS (SELECT "column", regexp_replace(unnest(regexp_split_to_array(lower(v), '[\s\x0B\x{85}\p{Z}]+')),
+                                      '^\p{P}+|\p{P}+$', '', 'g') AS word FROM u)
+SELECT "column", word, count(*)::BIGINT AS freq FROM w WHERE word <> '' GROUP BY ALL
+"""
+
+TRIM_VOCABULARY_SQL = """
+WITH c AS (""" + WORD_COUNTS_SQL + """),
+k AS (SELECT "column" FROM c GROUP BY "column" HAVING count(*) <= 50)
+SELECT c.* FROM c JOIN k USING ("column")
+"""
