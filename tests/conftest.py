@@ -79,6 +79,8 @@ def norm(v, digits: int = 6):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x, digits)) for k, x in v.items()))
+    if hasattr(v, "asDict"):
+        return norm(v.asDict(), digits)
     return v
 
 
