@@ -121,3 +121,29 @@ def test_approx_distinct_within_five_percent(spark, sf001):
     got = {r["column"]: r["approx_distinct"] for r in P.approx_distinct(pred).collect()}
     for c, n in exact.items():
         assert abs(got[c] - n) <= 0.05 * n
+
+
+def test_approx_quantiles_rank_within_one_percent(spark, sf001):
+    for name in ("predictions", "loan_train"):
+        df = load(spark, sf001, name)
+        pdf = df.toPandas()
+        got = {r["column"]: r for r in P.approx_quantiles(df).collect()}
+        for c, r in got.items():
+            x = np.sort(pdf[c].dropna().astype(float).to_numpy())
+            assert r["count"] == len(x)
+            for key, q in (("p05", 0.05), ("p25", 0.25), ("p50", 0.5), ("p75", 0.75), ("p95", 0.95)):
+                v = r[key]
+                assert v in set(x)
+                lo, hi = np.searchsorted(x, v, "left") + 1, np.searchsorted(x, v, "right")
+                target = q * len(x)
+                assert lo - 0.01 * len(x) <= target <= hi + 0.01 * len(x), (name, c, key)
+
+
+def test_approx_roc_auc_within_two_thousandths(spark, sf001):
+    from tabsmith.operators import metrics as M
+
+    pred = load(spark, sf001, "predictions")
+    exact = {r["run_id"]: r["roc_auc"] for r in M.roc_auc(pred).collect()}
+    approx = {r["run_id"]: r["roc_auc"] for r in M.approx_roc_auc(pred).collect()}
+    assert exact.keys() == approx.keys()
+    assert max(abs(exact[k] - approx[k]) for k in exact) <= 0.002
