@@ -132,9 +132,9 @@ def profile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monotonicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loan table along its id, and the predictions along (scored_at, row_id)."""
+    """The loan table along its id, and the predictions along (scored_at, row_id), run id breaking ties."""
     return P.monotonicity(_train(spark, data_dir), [ID]).unionByName(
-        P.monotonicity(load(spark, data_dir, "predictions"), ["scored_at", "row_id"])
+        P.monotonicity(load(spark, data_dir, "predictions"), ["scored_at", "row_id", "run_id"])
     )
 
 
@@ -380,3 +380,24 @@ WITH c AS (""" + WORD_COUNTS_SQL + """),
 k AS (SELECT "column" FROM c GROUP BY "column" HAVING count(*) <= 50)
 SELECT c.* FROM c JOIN k USING ("column")
 """
+
+MONOTONICITY_SQL = _LOAN_TRAIN_CLEAN + """,
+lt AS (SELECT "column", x, lag(x) OVER (PARTITION BY "column" ORDER BY id) AS prev
+       FROM (UNPIVOT (SELECT id, COLUMNS(* EXCLUDE (id, gender, marital_status, education_level, employment_status,
+                                                     loan_purpose, grade_subgrade))::DOUBLE FROM c)
+             ON COLUMNS(* EXCLUDE (id)) INTO NAME "column" VALUE x)),
+pr AS (SELECT "column", x, lag(x) OVER (PARTITION BY "column" ORDER BY scored_at, row_id, run_id) AS prev
+       FROM (UNPIVOT (SELECT scored_at, row_id, run_id, fold::DOUBLE AS fold, nullif(label, 'NaN'::DOUBLE) AS label,
+                             nullif(prediction, 'NaN'::DOUBLE) AS prediction FROM predictions)
+             ON fold, label, prediction INTO NAME "column" VALUE x)),
+a AS (SELECT "column", coalesce(bool_and(x >= prev), true) AS inc, coalesce(bool_and(x <= prev), true) AS dec,
+             coalesce(bool_and(x > prev), true) AS sinc, coalesce(bool_and(x < prev), true) AS sdec
+      FROM (SELECT * FROM lt UNION ALL SELECT * FROM pr) WHERE prev IS NOT NULL GROUP BY "column"),
+mcols AS (SELECT * FROM (VALUES ('annual_income'), ('debt_to_income_ratio'), ('credit_score'), ('loan_amount'),
+                                ('interest_rate'), ('loan_paid_back'), ('fold'), ('label'), ('prediction')) v("column"))
+SELECT mcols."column", coalesce(inc, true) AS increasing, coalesce(dec, true) AS decreasing,
+       coalesce(sinc, true) AS strictly_increasing, coalesce(sdec, true) AS strictly_decreasing,
+       (CASE WHEN coalesce(sinc, true) THEN 2 WHEN coalesce(inc, true) THEN 1 WHEN coalesce(sdec, true) THEN -2
+             WHEN coalesce(dec, true) THEN -1 ELSE 0 END)::BIGINT AS code
+FROM mcols LEFT JOIN a USING ("column")
+"""
