@@ -112,3 +112,16 @@ SELECT page_id, pos, coalesce(pub, last_dec, CASE WHEN priv IS NULL THEN last_in
             WHEN priv IS NULL AND last_int IS NOT NULL THEN 'last_integer' END AS score_source
 FROM v
 """
+
+
+# Reference SQL (DuckDB): the leftmost two-level object of each reply after removing a surrounding fence.
+EXTRACT_REPLY_JSON_SQL = r"""WITH r AS (SELECT reply_id, response AS t,
+                  regexp_matches(response, '^\s*```(json)?') AND regexp_matches(response, '```\s*$') AS fenced FROM model_replies),
+b AS (SELECT reply_id, CASE WHEN fenced THEN regexp_replace(regexp_replace(t, '^\s*```(json)?', ''), '```\s*$', '') ELSE t END AS body FROM r),
+m AS (SELECT reply_id, regexp_extract(body, '\{(?:[^{}]|\{[^{}]*\})*\}') AS m FROM b),
+v AS (SELECT reply_id, CASE WHEN m <> '' AND json_valid(m) THEN m END AS object FROM m)
+SELECT reply_id, object,
+       CASE WHEN json_type(object, '$.problem_type') = 'VARCHAR' THEN json_extract_string(object, '$.problem_type') END AS problem_type,
+       CASE WHEN json_type(object, '$.metric') = 'VARCHAR' THEN json_extract_string(object, '$.metric') END AS metric
+FROM v
+"""
