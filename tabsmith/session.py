@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,25 +48,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the checkpoint root, for intermediate tables."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_dir(path: str) -> str:
-    p = path[len("file:") :] if path.startswith("file:") else path
-    os.makedirs(p, exist_ok=True)
-    return p
-
-
-def materialize(df, name: str):
-    """Write ``df`` once as Parquet below the checkpoint root and read it back.
-
-    Used where one intermediate table feeds several later steps: the work
-    behind it runs once, in one job, and the lineage is cut, so a lost
-    executor re-reads the written table instead of redoing the work.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
