@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 #: Characters that the numpy code works on at once.
-SLICE = 1 << 20
+SLICE = 1 << 18
 
 
 def slices(text: str, size: int = SLICE) -> Iterator[str]:

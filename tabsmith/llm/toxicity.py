@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from array import array
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -117,23 +117,50 @@ class ToxicityModel(NamedTuple):
         return 1 / (1 + np.exp(-self.evidence(texts, count) @ self.line))
 
 
-def suspicious_words(sentences: list[list[str]], toxic: np.ndarray, least: int = 4, share: float = 0.97) -> set[str]:
-    """Words whose beginnings stand in toxic texts' sentences far more often than in others'.
+class Corpus(NamedTuple):
+    """Words of labelled sentences: distinct ones, each occurrence's number (-1 between sentences) and text label."""
+
+    words: list[str]
+    numbers: np.ndarray
+    labels: np.ndarray
+
+    @classmethod
+    def read(cls, texts: list[str], toxic: np.ndarray) -> Corpus:
+        known: dict[str, int] = {}
+        numbers, labels = array("i", [-1]), array("b", [0])
+        for text, label in zip(texts, toxic, strict=True):
+            for sentence in text.lower().replace(".", "\n").split("\n"):
+                letters = ("".join(filter(str.isalpha, word)) for word in sentence.split())
+                numbers.extend([known.setdefault(word, len(known)) for word in letters if word])
+                numbers.append(-1)
+            labels.extend([int(label)] * (len(numbers) - len(labels)))
+        return cls(list(known), np.array(numbers, dtype=np.int64), np.array(labels))
+
+
+def suspicious_words(corpus: Corpus, least: int = 4, share: float = 0.97) -> np.ndarray:
+    """Which words begin in a way that toxic texts' sentences show far more often than others'.
 
     A sentence's label is its text's, and most sentences of a toxic text are harmless; what sets
     the harmful ones apart is a word that clean texts lack. A beginning counts once for each
     pair of words around it, so copies of a text add nothing.
     """
-    seen: dict[str, tuple[set, set]] = defaultdict(lambda: (set(), set()))
-    for words, label in zip(sentences, toxic, strict=True):
-        for before, word, after in zip(["", *words[:-1]], words, [*words[1:], ""], strict=True):
-            for size in range(4, min(len(word), 8) + 1):
-                seen[word[:size]][label].add(hash((before, after)))
-    odds = (1 + sum(map(len, (s for s, y in zip(sentences, toxic, strict=True) if not y)))) / (
-        1 + sum(map(len, (s for s, y in zip(sentences, toxic, strict=True) if y)))
-    )
-    telling = {w for w, (no, yes) in seen.items() if len(yes) >= least and odds * len(yes) >= share * (odds * len(yes) + len(no))}
-    return {w for s, y in zip(sentences, toxic, strict=True) if y for w in s if any(w[:n] in telling for n in range(4, 9))}
+    numbers, found = corpus.numbers, np.zeros(len(corpus.words), dtype=bool)
+    at = np.flatnonzero(numbers >= 0)
+    around, label = (numbers[at - 1] + 1 << 31) + numbers[at + 1] + 1, corpus.labels[at]
+    odds = (1 + (label == 0).sum()) / (1 + (label == 1).sum())
+    for size in range(4, 9):
+        known: dict[str, int] = {}
+        beginning = np.array([known.setdefault(w[:size], len(known)) if len(w) >= size else -1 for w in corpus.words])
+        counts = []
+        for side in (0, 1):
+            rows = (label == side) & (beginning[numbers[at]] >= 0)
+            own = beginning[numbers[at[rows]]]
+            once = np.unique(own * 0x9E3779B97F4A7C1 ^ around[rows], return_index=True)[1]
+            counts.append(np.bincount(own[once], minlength=len(known) + 1))
+        no, yes = counts
+        telling = (yes >= least) & (odds * yes >= share * (odds * yes + no))
+        found |= telling[beginning] & (beginning >= 0)
+    return found
 
 
 def fit_toxicity(texts: list[str], toxic: np.ndarray, landmarks: int = 400, rounds: int = 4, seed: int = 5) -> ToxicityModel:
@@ -147,35 +174,31 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, landmarks: int = 400, roun
     sentences join the training words.
     """
     random = np.random.default_rng(seed)
-    sentences, labels = [], []
-    for text, label in zip(texts, toxic, strict=True):
-        for line in text.lower().replace(".", "\n").split("\n"):
-            if words := [w for x in line.split() if (w := "".join(filter(str.isalpha, x)))]:
-                sentences.append(words)
-                labels.append(int(label))
-    labels = np.array(labels, dtype=int)
-    suspects = suspicious_words(sentences, labels)
-    bad = [w for s, y in zip(sentences, labels, strict=True) if y for w in s if w in suspects]
-    clean = sorted({w for s, y in zip(sentences, labels, strict=True) if not y for w in s} - suspects)
+    corpus = Corpus.read(texts, toxic)
+    suspect = suspicious_words(corpus)
+    seen = [np.bincount(corpus.numbers[(corpus.numbers >= 0) & (corpus.labels == y)], minlength=len(suspect)) for y in (0, 1)]
+    suspects = [corpus.words[i] for i in np.flatnonzero(suspect & (seen[1] > 0))]
+    bad = [w for w, n in zip(suspects, seen[1][suspect & (seen[1] > 0)], strict=True) for _ in range(n)]
+    clean = [corpus.words[i] for i in np.flatnonzero(~suspect & (seen[0] > 0))]
     if not bad or not clean:
         share = np.mean(toxic) if len(texts) else 0.0
         return ToxicityModel(np.zeros(SYMBOLS**3), -1.0, np.array([0, 0, np.log((share + 1e-3) / (1 - share + 1e-3))]))
     pick = lambda words, n: [words[i] for i in random.permutation(len(words))[:n]]
-    chosen = pick(bad, 4000)
-    against, all_clean = pick(clean, 4000), cut_words(clean)
+    chosen, against = pick(bad, 4000), pick(clean, 4000)
     for _ in range(rounds):
-        marks = cut_words(pick(sorted(suspects), landmarks // 2) + pick(against, landmarks // 2))
+        marks = cut_words(pick(suspects, landmarks // 2) + pick(against, landmarks // 2))
         codes = np.unique(np.concatenate([code for _, code, _ in _subsequences(marks)]))
         basis, examples = _spectra(marks, codes), chosen + against
-        kernel = np.vstack([_spectra(cut_words(examples[i : i + 2000]), codes) @ basis.T for i in range(0, len(examples), 2000)])
+        kernel = np.vstack([_spectra(cut_words(examples[i : i + 500]), codes) @ basis.T for i in range(0, len(examples), 500)])
         values, vectors = np.linalg.eigh(basis @ basis.T)
         root = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
         sign = np.where(np.arange(len(examples)) < len(chosen), 1.0, -1.0)
         weights, bias = _support_vectors(kernel @ root, sign)
         table = np.zeros(SYMBOLS**3, dtype=np.float32)
         table[codes] = (root @ weights) @ basis
-        worst = np.argsort(-sum_subsequences(all_clean, table), kind="stable")[:2000]
-        against = sorted({*against, *(clean[i] for i in all_clean.texts[worst])})
+        scores = [sum_subsequences(cut_words(clean[i : i + 20_000]), table) for i in range(0, len(clean), 20_000)]
+        worst = np.argsort(-np.concatenate(scores), kind="stable")[:2000]
+        against = sorted({*against, *(clean[i] for i in worst)})
     model = ToxicityModel(table, bias, np.zeros(3))
     return model._replace(line=_calibrate(model.evidence(texts, len(texts)), np.asarray(toxic, dtype=float)))
 
@@ -207,7 +230,7 @@ def _calibrate(evidence: np.ndarray, label: np.ndarray, pull: float = 0.1, steps
     return line
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = 8000) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = 5000) -> ToxicityModel:
     """Fit on labelled documents; of more than ``most``, those with the smallest id hashes.
 
     Only that sample is brought to the driver. Null texts and labels are left out.
