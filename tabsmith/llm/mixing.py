@@ -46,9 +46,9 @@ def _rates(docs: DataFrame, weights: dict[str, float] | None, size: float, power
         named = F.create_map(*(F.lit(x) for pair in weights.items() for x in pair)) if weights else F.lit(None)
         weight = F.coalesce(F.try_element_at(named, "mix_source") if weights else named, F.lit(0.0)).cast("double")
     counts = counts.withColumn("weight", weight)
-    total = counts.agg(F.sum("n").alias("all_docs"), F.sum("weight").alias("all_weights"))
-    rate = F.coalesce(F.try_divide(F.col("weight") * F.col("all_docs") * size, F.col("all_weights") * F.col("n")), F.lit(0.0))
-    rated = counts.join(F.broadcast(total)).select("mix_source", rate.alias("rate"))
+    total = counts.agg(F.sum("n").alias("docs"), F.sum("weight").alias("weights")).first()
+    scale = size * total["docs"] / total["weights"] if total["weights"] else 0.0
+    rated = counts.select("mix_source", (F.col("weight") / F.col("n") * scale).alias("rate"))
     return rated.select("mix_source", _poisson_limits(F.col("rate")).alias("mix_limits"))
 
 
