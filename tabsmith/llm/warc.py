@@ -12,6 +12,8 @@ from tabsmith.session import checkpoint_root
 VERSION = "WARC/1.1\r\n"
 END = "\r\n\r\n"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+#: Most payloads with copies that are sent to every task; with more, pages are joined by digest.
+BROADCAST_PAYLOADS = 200_000
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -27,7 +29,11 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 1000, per_fil
     body = F.coalesce("html", F.lit(""))
     hashed = pages.select("page_id", "url", body.alias("body")).withColumn("digest", F.sha1(F.col("body").cast("binary")))
     sized = hashed.withColumn("bytes", F.octet_length("body").cast("long"))
-    first = sized.filter(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("first"))
+    first = sized.filter(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("first"), F.count("*").alias("n"))
+    checkpoint_root(pages.sparkSession)
+    first = first.filter("n > 1").drop("n").checkpoint()
+    if first.count() <= BROADCAST_PAYLOADS:
+        first = F.broadcast(first)
     marked = sized.join(first, "digest", "left").withColumn("again", F.coalesce(F.col("page_id") != F.col("first"), F.lit(False)))
     block = F.concat(F.lit(HTTP), F.when(F.col("again"), F.lit("")).otherwise(F.col("body")))
     target = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
