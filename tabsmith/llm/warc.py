@@ -14,6 +14,8 @@ END = "\r\n\r\n"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 #: Most payloads with copies that are sent to every task; with more, pages are joined by digest.
 BROADCAST_PAYLOADS = 200_000
+#: The same for pieces of records whose payloads hold version lines.
+BROADCAST_PIECES = 200_000
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -80,7 +82,10 @@ def read_archives(spark: SparkSession, path: str, payload: Callable[[Column], di
     whole = pieces.select("file", "block", "row", *_record(F.col("value"), made)).join(
         owned.filter("alone").select("file", "block", "row"), ["file", "block", "row"]
     )
-    parts = pieces.join(owned.filter("not alone"), ["file", "block", "row"]).groupBy("file", "record")
+    broken = owned.filter("not alone")
+    if broken.count() <= BROADCAST_PIECES:
+        broken = F.broadcast(broken)
+    parts = pieces.join(broken, ["file", "block", "row"]).groupBy("file", "record")
     texts = parts.agg(F.sort_array(F.collect_list(F.struct("start", "value"))).alias("parts"))
     joined = texts.select(F.array_join(F.col("parts.value"), VERSION).alias("value")).select(*_record(F.col("value"), made))
     return whole.drop("file", "block", "row").unionByName(joined)
