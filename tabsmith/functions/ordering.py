@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabsmith.session import checkpoint_root
+
 
 def bucket_of(col: Column, bounds: list[float]) -> Column:
     """Index of the key range holding ``col``: the number of bounds <= col.
@@ -95,36 +97,20 @@ def with_position(
     )
 
 
-def count_below(df: DataFrame, key: str, thresholds: list[float]) -> dict[float, int]:
-    """For a short list of thresholds t, the number of rows with key < t.
-
-    One scan: each row is assigned the range between consecutive thresholds
-    and the per-range counts (one row per threshold) are accumulated.
-    """
-    ts = sorted(set(thresholds))
-    if not ts:
-        return {}
-    rng = with_buckets(df.select(key), [(key, ts, "_r")]).groupBy("_r").count().collect()
-    per = {int(r["_r"]): int(r["count"]) for r in rng}
-    out, run = {}, 0
-    for i, t in enumerate(ts):
-        run += per.get(i, 0)
-        out[t] = run
-    return out
-
-
 def with_sorted_position(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
     """Add the 1-based position of each row in a total order over any columns.
 
     The rows are range-partitioned and sorted by ``order`` (the sort runs in
     parallel over all tasks); each sorted partition then counts its rows, and
     the running total over partitions (one row per partition) gives every
-    partition its starting offset. ``order`` must be a total order, so the
-    sorted partitions hold the same rows whenever they are recomputed.
+    partition its starting offset. The sorted rows are checkpointed first:
+    sizes and numbers must come from the same partitions, and a sort planned
+    twice, for other columns, may cut its ranges elsewhere.
     """
+    checkpoint_root(df.sparkSession)
     s = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()
-    )
+    ).checkpoint()
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     sizes = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(

@@ -92,6 +92,14 @@ _BLOCK = {
     "thead", "tbody", "tfoot", "tr", "td", "th", "h1", "h2", "h3", "h4", "h5", "h6", "br", "hr", "pre",
     "blockquote", "dl", "dt", "dd", "form", "fieldset", "figure", "figcaption", "caption", "body", "html",
 }
+#: Open elements that a start tag ends, and those beyond which it ends nothing.
+_ENDS = {
+    "td": (("td", "th"), ("tr", "table")),
+    "th": (("td", "th"), ("tr", "table")),
+    "tr": (("tr",), ("table",)),
+    "li": (("li",), ("ul", "ol")),
+    "p": (("p",), ("div", "section", "article", "td", "th", "li", "table")),
+}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
@@ -103,7 +111,11 @@ class _Node:
 
 
 class _TreeBuilder(HTMLParser):
-    """A forgiving element tree: void tags close themselves, stray end tags are ignored."""
+    """A forgiving element tree.
+
+    Void tags close themselves, stray end tags are ignored, and cells, rows, list items and
+    paragraphs end where the next one begins.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -111,6 +123,12 @@ class _TreeBuilder(HTMLParser):
         self.cur = self.root
 
     def handle_starttag(self, tag, attrs):
+        ended, around = _ENDS.get(tag, ((), ()))
+        n = self.cur
+        while n.parent is not None and n.tag not in around:
+            if n.tag in ended:
+                self.cur = n.parent
+            n = n.parent
         node = _Node(tag, self.cur)
         self.cur.children.append(node)
         if tag not in _VOID:
@@ -138,16 +156,14 @@ def _parse(doc: str) -> _Node:
 
 
 def _text(node, out: list) -> None:
-    for ch in node.children:
+    left = list(reversed(node.children))
+    while left:
+        ch = left.pop()
         if isinstance(ch, str):
             out.append(ch)
         elif ch.tag not in _SKIP:
-            block = ch.tag in _BLOCK
-            if block:
-                out.append(" ")
-            _text(ch, out)
-            if block:
-                out.append(" ")
+            around = [" "] if ch.tag in _BLOCK else []
+            left += [*around, *reversed(ch.children), *around]
 
 
 def _norm(s: str) -> str:
@@ -161,11 +177,13 @@ def node_text(node) -> str:
 
 
 def _elements(node):
-    for ch in node.children:
+    left = list(reversed(node.children))
+    while left:
+        ch = left.pop()
         if not isinstance(ch, str):
             yield ch
             if ch.tag not in _SKIP:
-                yield from _elements(ch)
+                left.extend(reversed(ch.children))
 
 
 def tbody_rows(doc: str, max_rows: int) -> list[str]:
@@ -255,7 +273,7 @@ def _load_tree(doc):
         return None
     try:
         node = json.loads(doc)
-    except ValueError:
+    except (ValueError, RecursionError):
         return None
     return node if isinstance(node, dict) else None
 

@@ -74,12 +74,20 @@ def _binary(s: DataFrame) -> Column:
     return F.coalesce(F.col("all01"), F.lit(False))
 
 
+def _bucket(score: Column, bounds: Column, n_buckets: int) -> Column:
+    """How many of the sorted ``bounds`` are at most ``score``: first among every 32nd, then between two of those."""
+    step = 32
+    coarse = F.size(F.filter(F.transform(F.sequence(F.lit(step), F.lit(max(n_buckets - 1, step)), F.lit(step)),
+                                         lambda i: F.get(bounds, i - 1)), lambda q: q <= score))
+    return coarse * step + F.size(F.filter(F.slice(bounds, coarse * step + 1, step), lambda q: q <= score))
+
+
 def roc_auc_by(rows: DataFrame, keys: list[str], n_buckets: int = 1024, exact: bool = True) -> DataFrame:
     """ROC AUC per group over rows whose label is 0 or 1, ties counting half.
 
-    Scores are cut into ``n_buckets`` equal-width ranges between the group's
-    1st and 99th percentiles, plus one range for each tail. A bucket is a
-    monotone function of the score, so equal scores share a bucket and
+    Scores are cut at the group's own quantiles into up to ``n_buckets``
+    ranges, so however they are spread no range holds many distinct scores. A
+    bucket is a monotone function of the score, so equal scores share a bucket and
     bucket order is score order. Negatives below each positive are the
     negatives of earlier buckets (a window over one row per bucket) plus the
     earlier negatives of its own bucket (a window over the distinct scores of
@@ -87,11 +95,9 @@ def roc_auc_by(rows: DataFrame, keys: list[str], n_buckets: int = 1024, exact: b
     inside one bucket counting half.
     """
     r = rows.where(_is01(F.col("label"))).select(*keys, "label", F.col("prediction").alias("s"))
-    bounds = r.groupBy(*keys).agg(F.percentile_approx("s", [0.01, 0.99], 1000).alias("_q"))
-    lo, hi = F.col("_q")[0], F.col("_q")[1]
-    raw = F.floor((F.col("s") - lo) / (hi - lo) * n_buckets)
-    bucket = F.when(hi > lo, F.least(F.greatest(raw, F.lit(-1)), F.lit(n_buckets))).otherwise(F.lit(0))
-    b = r.join(bounds, keys).withColumn("_b", bucket.cast("int"))
+    shares = [i / n_buckets for i in range(1, n_buckets)]
+    bounds = r.groupBy(*keys).agg(F.percentile_approx("s", shares, 10 * n_buckets).alias("_q"))
+    b = r.join(bounds, keys).withColumn("_b", _bucket(F.col("s"), F.col("_q"), n_buckets))
     pos = F.when(F.col("label") == 1.0, 1).otherwise(0)
     neg = F.when(F.col("label") == 0.0, 1).otherwise(0)
     if exact:
@@ -134,7 +140,7 @@ def roc_auc(pred: DataFrame) -> DataFrame:
     )
 
 
-def approx_roc_auc(pred: DataFrame, n_buckets: int = 65536) -> DataFrame:
+def approx_roc_auc(pred: DataFrame, n_buckets: int = 1024) -> DataFrame:
     """AUC from binned scores: one row per (run, bucket) is all that is sorted."""
     rows = held_out_table(pred)
     s = run_sums(rows, ["run_id"]).where(_binary(None) & (F.col("n_pos") > 0) & (F.col("n_neg") > 0))

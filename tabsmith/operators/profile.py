@@ -572,12 +572,13 @@ def problem_type_expr(u: Column, n: Column, numeric: bool, integer: bool) -> Col
 
 
 def infer_problem_type(df: DataFrame, target: str, group_by: list[str] = ()) -> DataFrame:
-    """Binary, multiclass or regression for a target, per group if given."""
+    """Binary, multiclass or regression for a target, per group if given; without a value it is binary."""
     dt = df.schema[target].dataType
-    keep = df.where(C.present(target, dt))
-    val = _text_for_distinct(target, dt)
-    per_value = keep.groupBy(*group_by, val.alias("_v")).agg(F.count(F.lit(1)).alias("_k"))
-    g = per_value.groupBy(*group_by).agg(F.count(F.lit(1)).alias("n_distinct"), F.sum("_k").alias("n"))
+    val = F.when(C.present(target, dt), _text_for_distinct(target, dt))
+    per_value = df.groupBy(*group_by, val.alias("_v")).agg(F.count(F.lit(1)).alias("_k"))
+    g = per_value.groupBy(*group_by).agg(
+        F.count("_v").alias("n_distinct"), F.sum(F.when(F.col("_v").isNotNull(), F.col("_k"))).alias("n")
+    )
     pt = problem_type_expr(F.col("n_distinct"), F.col("n"), C.is_numeric(dt), C.is_integer(dt))
     return g.select(
         *group_by,
@@ -666,20 +667,21 @@ def first_values(df: DataFrame, order_by: str, n: int = 5) -> DataFrame:
     be copies. Per column, the ``n`` smallest keys holding a value are a
     top-n that each task cuts before the shuffle. A row's position is the
     number of rows with a smaller key, counted for those few keys in one
-    scan, plus its place among the copies of its key.
+    scan, plus its place among the copies of its key. Keys are compared in
+    their own type, so large ids keep their last digits.
     """
-    from tabsmith.functions.ordering import count_below
-
-    flds = [f for f in df.schema.fields if f.name != order_by]
-    long = C.long_values(df, flds, _value_text_for_list, keep=[order_by]).where(F.col("value").isNotNull())
-    w = Window.partitionBy("column").orderBy(C.q(order_by), F.col("value"))
+    long = C.long_values(df.withColumn("_key", C.q(order_by)), df.schema.fields, _value_text_for_list, keep=["_key"])
+    long = long.where(F.col("value").isNotNull())
+    w = Window.partitionBy("column").orderBy("_key", "value")
     top = long.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
     top = top.withColumn(
-        "_tie", F.row_number().over(Window.partitionBy("column", order_by).orderBy("value"))
-    ).select("column", F.col(order_by).alias("_k"), "value", "_tie")
+        "_tie", F.row_number().over(Window.partitionBy("column", "_key").orderBy("value"))
+    ).select("column", "_key", "value", "_tie")
     rows = top.collect()  # at most n rows per column
-    below = count_below(df, order_by, [float(r["_k"]) for r in rows])
-    out = [(r["column"], int(below[float(r["_k"])] + r["_tie"]), r["value"]) for r in rows]
+    keys = sorted({r["_key"] for r in rows})
+    smaller = df.agg(F.lit(0), *[F.count_if(C.q(order_by) < F.lit(k)) for k in keys]).first()
+    below = dict(zip(keys, smaller[1:], strict=True))
+    out = [(r["column"], int(below[r["_key"]] + r["_tie"]), r["value"]) for r in rows]
     return df.sparkSession.createDataFrame(out, "column string, pos bigint, value string")
 
 
@@ -702,7 +704,7 @@ def monotonicity(df: DataFrame, order_by: list[str], n_buckets: int | None = Non
     """
     from tabsmith.functions.ordering import default_buckets, range_bounds, with_buckets
 
-    flds = [f for f in _numeric_fields(df) if f.name not in order_by]
+    flds = _numeric_fields(df)
     lead_key = order_by[0]
     kdt = df.schema[lead_key].dataType
     kexpr = F.unix_micros(C.q(lead_key)).cast("double") if isinstance(kdt, (T.TimestampType, T.TimestampNTZType)) \

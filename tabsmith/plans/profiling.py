@@ -359,7 +359,7 @@ WITH c AS (SELECT * REPLACE (
     nullif(debt_to_income_ratio, 'NaN'::DOUBLE) AS debt_to_income_ratio,
     nullif(loan_amount, 'NaN'::DOUBLE) AS loan_amount,
     nullif(interest_rate, 'NaN'::DOUBLE) AS interest_rate) FROM loan_train),
-o AS (SELECT row_number() OVER (ORDER BY id) AS pos, COLUMNS(* EXCLUDE (id))::VARCHAR FROM c),
+o AS (SELECT row_number() OVER (ORDER BY id) AS pos, COLUMNS(*)::VARCHAR FROM c),
 u AS (UNPIVOT o ON COLUMNS(* EXCLUDE (pos)) INTO NAME "column" VALUE v),
 r AS (SELECT *, row_number() OVER (PARTITION BY "column" ORDER BY pos) AS k FROM u)
 SELECT "column", pos::BIGINT AS pos, CASE v WHEN 'inf' THEN 'Infinity' WHEN '-inf' THEN '-Infinity' ELSE v END AS value
@@ -382,19 +382,19 @@ SELECT c.* FROM c JOIN k USING ("column")
 """
 
 MONOTONICITY_SQL = _LOAN_TRAIN_CLEAN + """,
-lt AS (SELECT "column", x, lag(x) OVER (PARTITION BY "column" ORDER BY id) AS prev
-       FROM (UNPIVOT (SELECT id, COLUMNS(* EXCLUDE (id, gender, marital_status, education_level, employment_status,
+lt AS (SELECT replace("column", 'own_id', 'id') AS "column", x, lag(x) OVER (PARTITION BY "column" ORDER BY id) AS prev
+       FROM (UNPIVOT (SELECT id, id::DOUBLE AS own_id, COLUMNS(* EXCLUDE (id, gender, marital_status, education_level, employment_status,
                                                      loan_purpose, grade_subgrade))::DOUBLE FROM c)
              ON COLUMNS(* EXCLUDE (id)) INTO NAME "column" VALUE x)),
-pr AS (SELECT "column", x, lag(x) OVER (PARTITION BY "column" ORDER BY scored_at, row_id, run_id) AS prev
-       FROM (UNPIVOT (SELECT scored_at, row_id, run_id, fold::DOUBLE AS fold, nullif(label, 'NaN'::DOUBLE) AS label,
+pr AS (SELECT replace("column", 'own_row_id', 'row_id') AS "column", x, lag(x) OVER (PARTITION BY "column" ORDER BY scored_at, row_id, run_id) AS prev
+       FROM (UNPIVOT (SELECT scored_at, row_id, run_id, row_id::DOUBLE AS own_row_id, fold::DOUBLE AS fold, nullif(label, 'NaN'::DOUBLE) AS label,
                              nullif(prediction, 'NaN'::DOUBLE) AS prediction FROM predictions)
-             ON fold, label, prediction INTO NAME "column" VALUE x)),
+             ON own_row_id, fold, label, prediction INTO NAME "column" VALUE x)),
 a AS (SELECT "column", coalesce(bool_and(x >= prev), true) AS inc, coalesce(bool_and(x <= prev), true) AS dec,
              coalesce(bool_and(x > prev), true) AS sinc, coalesce(bool_and(x < prev), true) AS sdec
       FROM (SELECT * FROM lt UNION ALL SELECT * FROM pr) WHERE prev IS NOT NULL GROUP BY "column"),
-mcols AS (SELECT * FROM (VALUES ('annual_income'), ('debt_to_income_ratio'), ('credit_score'), ('loan_amount'),
-                                ('interest_rate'), ('loan_paid_back'), ('fold'), ('label'), ('prediction')) v("column"))
+mcols AS (SELECT * FROM (VALUES ('id'), ('row_id'), ('annual_income'), ('debt_to_income_ratio'), ('credit_score'),
+                                ('loan_amount'), ('interest_rate'), ('loan_paid_back'), ('fold'), ('label'), ('prediction')) v("column"))
 SELECT mcols."column", coalesce(inc, true) AS increasing, coalesce(dec, true) AS decreasing,
        coalesce(sinc, true) AS strictly_increasing, coalesce(sdec, true) AS strictly_decreasing,
        (CASE WHEN coalesce(sinc, true) THEN 2 WHEN coalesce(inc, true) THEN 1 WHEN coalesce(sdec, true) THEN -2

@@ -50,13 +50,16 @@ def run_model_training(spark: SparkSession, data_dir: str, out_dir: str, experim
     order, validates it against the sample, and records the stage end
     (with the error if any step fails).
     """
+    import datetime as dt
     import os
+    import time
 
     from tabsmith.operators import validate as V
     from tabsmith.sources import documents
     from tabsmith.sources.files import write_submission
 
-    project = "loan-repayment-s5"
+    project, began = "loan-repayment-s5", time.monotonic()
+    now = lambda: at + dt.timedelta(seconds=time.monotonic() - began)
     documents.append_stage_events(spark, out_dir, [documents.stage_event(experiment_id, project, "model", "start", at, os.getpid())])
     try:
         train, test = load(spark, data_dir, "loan_train"), load(spark, data_dir, "loan_test")
@@ -70,11 +73,11 @@ def run_model_training(spark: SparkSession, data_dir: str, out_dir: str, experim
         sub = MD.predict_proba(model, test, LOAN_SPEC, LOAN_SPEC.target)
         path = write_submission(sub, out_dir, board[0]["model"], at, board[0]["score_val"])
         V.raise_on_failure(V.validate_submission(sub, sample))
-        done = documents.stage_event(experiment_id, project, "model", "complete", at, os.getpid(),
+        done = documents.stage_event(experiment_id, project, "model", "complete", now(), os.getpid(),
                                      submission_file=f"submissions/{os.path.basename(path)}")
         documents.append_stage_events(spark, out_dir, [done])
         return {"leaderboard": board, "submission": path, "model": f"{out_dir}/model"}
     except Exception as exc:
-        failed = documents.stage_event(experiment_id, project, "model", "fail", at, os.getpid(), str(exc))
+        failed = documents.stage_event(experiment_id, project, "model", "fail", now(), os.getpid(), str(exc))
         documents.append_stage_events(spark, out_dir, [failed])
         raise

@@ -28,7 +28,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     The setting is read from the session. When it is unset (a local session,
     as in tests) a fresh folder under the system temporary directory is used
-    and recorded in the session, so that later calls agree.
+    and recorded in the session, so that later calls agree. On a cluster
+    every machine would see another such folder, so there it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -36,6 +37,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         import tempfile
 
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tabsmith-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

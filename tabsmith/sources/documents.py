@@ -11,6 +11,7 @@ histograms go, and a vocabulary of more than 50 words is emptied.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,8 @@ def stage_event(
     experiment_id: str, project: str, module: str, action: str, at: dt.datetime, pid: int,
     error: str | None = None, submission_file: str | None = None,
 ) -> tuple:
-    """One stage-event row; the id is the event time in microseconds since the epoch."""
-    epoch = dt.datetime(1970, 1, 1)
-    event_id = int((at - epoch) / dt.timedelta(microseconds=1))
+    """One stage-event row with an id of its own, whatever else happens at that time."""
+    event_id = uuid.uuid4().int >> 65
     return (event_id, experiment_id, project, module, action, at, int(pid), error, submission_file)
 
 

@@ -73,3 +73,12 @@ def test_tree_rows_and_entries(spark):
     ent = {(r["kind"], r["pos"]): (r["text"], r["role"]) for r in X.tree_entries(df).collect()}
     assert ent[("leaderboard", 1)] == ("team a 0.9", None)
     assert ent[("submission", 1)] == ("submission-4.csv", "listitem")
+
+
+def test_unclosed_rows_come_out_separately_and_deep_pages_are_read():
+    from tabsmith.operators.extract import evaluation_text, row_texts, tbody_rows
+
+    assert tbody_rows("<table><tbody><tr><td>a<td>1<tr><td>b<td>2</table>", 10) == ["a 1", "b 2"]
+    assert evaluation_text("<section><h2>Evaluation</h2>" + "<li>x" * 10_000) .startswith("Evaluation x")
+    assert evaluation_text("<div>" * 10_000 + "text") == ""
+    assert row_texts('{"children": [' * 50_000 + "]}" * 50_000, 10) == []
