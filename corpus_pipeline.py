@@ -18,6 +18,9 @@ from tabsmith.llm.simhash import keep_one_per_group
 from tabsmith.llm.toxicity import score_toxicity, train_toxicity
 from tabsmith.session import checkpoint_root
 
+#: Column for a stage's scores while it filters; no document table has it.
+SCORE = "corpus_pipeline_score"
+
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet").filter(~held_out())
@@ -25,14 +28,14 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are more likely harmless than toxic."""
-    scored = score_toxicity(docs, train_toxicity(docs, _labels(spark, data_dir)))
-    return scored.filter("toxicity < 0.5").select(*docs.columns)
+    scored = score_toxicity(docs, train_toxicity(docs, _labels(spark, data_dir)), SCORE)
+    return scored.filter(f"{SCORE} < 0.5").select(*docs.columns)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are at least as likely good as poor."""
-    scored = score_quality(docs, train_quality(docs, _labels(spark, data_dir)))
-    return scored.filter("quality >= 0.5").select(*docs.columns)
+    scored = score_quality(docs, train_quality(docs, _labels(spark, data_dir)), SCORE)
+    return scored.filter(f"{SCORE} >= 0.5").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

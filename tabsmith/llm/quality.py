@@ -174,10 +174,11 @@ def train_quality(docs: DataFrame, labels: DataFrame, most: int = 6000) -> Quali
     return co_train(x[:, :CONTENT], x[:, CONTENT:], good)
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with quality, the chance (0 to 1) that the whole document is good.
+def score_quality(docs: DataFrame, model: QualityModel, name: str = "quality") -> DataFrame:
+    """``docs`` with a column ``name``, the chance (0 to 1) that the whole document is good.
 
     Takes text, source, lang and any other columns; nulls count as empty.
+    A column that has the name already is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -187,4 +188,4 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
             frame = pd.DataFrame({"text": text, "source": source, "lang": lang})
             yield pd.Series(shared.value.score(*_features(frame)))
 
-    return docs.withColumn("quality", quality("text", "source", "lang"))
+    return docs.withColumn(name, quality("text", "source", "lang"))

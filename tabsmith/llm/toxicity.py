@@ -150,7 +150,7 @@ def suspicious_words(corpus: Corpus, least: int = 4, share: float = 0.97) -> np.
     odds = (1 + (label == 0).sum()) / (1 + (label == 1).sum())
     for size in range(4, 9):
         known: dict[str, int] = {}
-        beginning = np.array([known.setdefault(w[:size], len(known)) if len(w) >= size else -1 for w in corpus.words])
+        beginning = np.array([known.setdefault(w[:size], len(known)) if len(w) >= size else -1 for w in corpus.words], dtype=int)
         counts = []
         for side in (0, 1):
             rows = (label == side) & (beginning[numbers[at]] >= 0)
@@ -242,8 +242,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = 5000) -> Toxi
     return fit_toxicity(frame["text"].tolist(), frame["toxic"].to_numpy(dtype=int))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with toxicity, the chance (0 to 1) that the whole text is toxic; null texts count as empty."""
+def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
+    """``docs`` with a column ``name``, the chance (0 to 1) that the whole text is toxic.
+
+    Null texts count as empty. A column that has the name already is replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
@@ -251,4 +254,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in batches:
             yield pd.Series(shared.value.probability(batch, len(batch)))
 
-    return docs.withColumn("toxicity", toxicity("text"))
+    return docs.withColumn(name, toxicity("text"))

@@ -116,7 +116,7 @@ def test_scores_on_held_out_documents(spark, sf001, target):
     else:
         train, score, name = train_quality, score_quality, "quality"
     model = train(docs, labels.filter(~held))
-    rows = score(docs, model).join(labels.filter(held), "doc_id").select(name, target).collect()
+    rows = score(docs, model).join(labels.filter(held).select("doc_id", F.col(target).alias("truth")), "doc_id").select(name, "truth").collect()
     assert sum((r[0] >= 0.5) == bool(r[1]) for r in rows) / len(rows) > 0.93
     odd = score(documents(spark, ODD).drop("toxicity"), model).collect()
     assert len(odd) == len(ODD) and all(0 <= r[name] <= 1 for r in odd)
