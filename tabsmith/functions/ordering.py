@@ -140,3 +140,21 @@ def with_group_position(df: DataFrame, group: list[str], order: list[Column], na
     return ranked.join(first, group).withColumn(name, (F.col("_gp") - F.col("_gfirst") + 1).cast("bigint")).drop(
         "_gp", "_gfirst"
     )
+
+
+def with_running_sums(df: DataFrame, group: list[str], order: list[str], sums: dict[str, str]) -> DataFrame:
+    """Add running totals of columns within each group, in ``order``; ``sums`` maps inputs to outputs.
+
+    The rows must differ in (group, order) and have no null group. They are cut into key
+    ranges, so a group holding most rows is summed by many tasks; each range then adds what its
+    group's earlier ranges hold, a table with about one row per range and group. The ranges are
+    checkpointed, as another run of the same plan may cut them elsewhere.
+    """
+    checkpoint_root(df.sparkSession)
+    cut = df.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    within = Window.partitionBy("_range", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = cut.groupBy("_range", *group).agg(*(F.sum(c).alias(f"_{c}") for c in sums))
+    earlier = totals.select("_range", *group, *(F.coalesce(F.sum(f"_{c}").over(before), F.lit(0)).alias(f"_{c}") for c in sums))
+    summed = cut.select("*", *(F.sum(c).over(within).alias(out) for c, out in sums.items())).join(earlier, ["_range", *group])
+    return summed.select(*df.columns, *((F.col(out) + F.col(f"_{c}")).alias(out) for c, out in sums.items()))

@@ -22,7 +22,13 @@ from tabsmith.operators.metrics import held_out
 
 
 def _rows(pred: DataFrame) -> DataFrame:
-    return held_out(pred).select("project", "row_id", "run_id", "model_name", "label", F.col("prediction").alias("p"))
+    """Usable held-out rows, with one label for each (project, row) should runs disagree.
+
+    The window leaves the rows of a (project, row) in one task, which the rounds rely on.
+    """
+    usable = held_out(pred).where((F.abs("prediction") < float("inf")) & (F.abs("label") < float("inf")))
+    label = F.max("label").over(Window.partitionBy("project", "row_id")).alias("label")
+    return usable.select("project", "row_id", "run_id", "model_name", label, F.col("prediction").alias("p"))
 
 
 def _with_state(rows: DataFrame, weights: DataFrame) -> DataFrame:
@@ -43,10 +49,9 @@ def _with_state(rows: DataFrame, weights: DataFrame) -> DataFrame:
     return j.withColumn("cur", F.when(F.col("ws") > 0, F.col("s") / F.col("ws")).otherwise(F.col("base")))
 
 
-def greedy_blend(pred: DataFrame, rounds: int = 8) -> DataFrame:
-    """Blend weights per project and run, with the blend's and the plain mean's RMSE."""
-    spark = pred.sparkSession
-    rows = _rows(pred).persist(StorageLevel.MEMORY_AND_DISK)
+def _pick_runs(rows: DataFrame, rounds: int) -> DataFrame:
+    """(project, run_id, w): how often each run was picked; runs never picked are left out."""
+    spark = rows.sparkSession
     picked: dict[tuple[str, str], float] = {}
     schema = "project string, run_id string, w double"
     for _ in range(rounds):
@@ -64,7 +69,27 @@ def greedy_blend(pred: DataFrame, rounds: int = 8) -> DataFrame:
             break
         for r in best:
             picked[(r["project"], r["run_id"])] = picked.get((r["project"], r["run_id"]), 0.0) + 1.0
-    weights = spark.createDataFrame([(k[0], k[1], v) for k, v in picked.items()], schema)
+    return spark.createDataFrame([(k[0], k[1], v) for k, v in picked.items()], schema)
+
+
+def blend_rows(pred: DataFrame, rounds: int = 8) -> DataFrame:
+    """The blended held-out prediction of every scored row, next to the plain mean of its runs.
+
+    A row that no picked run predicts takes the plain mean.
+    """
+    rows = _rows(pred).persist(StorageLevel.MEMORY_AND_DISK)
+    return _with_state(rows, _pick_runs(rows, rounds)).groupBy("project", "row_id").agg(
+        F.first("label").alias("label"),
+        F.size(F.collect_set("run_id")).cast("bigint").alias("n_runs"),
+        F.first("base").alias("mean_prediction"),
+        F.first("cur").alias("blend"),
+    )
+
+
+def greedy_blend(pred: DataFrame, rounds: int = 8) -> DataFrame:
+    """Blend weights per project and run, with the blend's and the plain mean's RMSE."""
+    rows = _rows(pred).persist(StorageLevel.MEMORY_AND_DISK)
+    weights = _pick_runs(rows, rounds)
     # one row per (project, row): the blended value and the plain mean
     final = _with_state(rows, weights).groupBy("project", "row_id").agg(
         F.first("label").alias("label"), F.first("cur").alias("cur"), F.first("base").alias("base")

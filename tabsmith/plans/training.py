@@ -41,6 +41,10 @@ def ensemble_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.greedy_blend(load(spark, data_dir, "predictions"))
 
 
+def blend_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.blend_rows(load(spark, data_dir, "predictions"))
+
+
 def run_model_training(spark: SparkSession, data_dir: str, out_dir: str, experiment_id: str, at) -> dict:
     """The model stage as a job, leaving its outputs under ``out_dir``.
 

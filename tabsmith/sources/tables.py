@@ -20,6 +20,11 @@ SCHEMAS: dict[str, str] = {
     "loan_amount double, interest_rate double, gender string, marital_status string, "
     "education_level string, employment_status string, loan_purpose string, grade_subgrade string",
     "loan_sample": "id bigint, loan_paid_back double",
+    "pump_train": "id bigint, region string, pump_kind string, age_years bigint, depth_m double, salinity double, "
+    "has_filter boolean, serviced boolean, shared boolean, remark string, condition string, flow_rate double",
+    "pump_test": "id bigint, region string, pump_kind string, age_years bigint, depth_m double, salinity double, "
+    "has_filter boolean, serviced boolean, shared boolean, remark string",
+    "fold_plans": "plan string, row_no bigint, id bigint, fold bigint",
     "predictions": "run_id string, project string, model_name string, split string, fold bigint, "
     "row_id bigint, label double, prediction double, scored_at timestamp",
     "ledger": "project string, id bigint, timestamp string, filename string, model_name string, "

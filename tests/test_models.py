@@ -71,3 +71,19 @@ def test_blend_never_worse_than_the_plain_mean(spark, sf001):
     for r in per:
         assert r["b"] <= r["a"] + 1e-12
         assert r["w"] == 0 or abs(r["w"] - 1) < 1e-9
+
+
+def test_blend_is_no_worse_than_the_mean_or_any_single_run(spark, sf001):
+    pred = spark.read.parquet(f"{sf001}/predictions.parquet")
+    blended = B.blend_rows(pred).toPandas()
+    assert not blended.duplicated(["project", "row_id"]).any()
+    oof = pred.filter("split = 'oof' and abs(prediction) < double('inf') and abs(label) < double('inf')").dropDuplicates().toPandas()
+    assert len(blended) == len(oof[["project", "row_id"]].drop_duplicates())
+    rmse = lambda frame, column: ((frame[column] - frame["label"]) ** 2).mean() ** 0.5
+    for project, rows in blended.groupby("project"):
+        reached = rmse(rows, "blend") - 1e-9
+        assert reached <= rmse(rows, "mean_prediction")
+        for _, run in oof[oof.project == project].groupby("run_id"):
+            one = rows.merge(run[["row_id", "prediction"]], on="row_id", how="left")
+            one["prediction"] = one["prediction"].fillna(one["mean_prediction"])
+            assert reached <= rmse(one, "prediction")
