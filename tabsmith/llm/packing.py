@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -55,7 +56,11 @@ class Encoder:
 
 @lru_cache(maxsize=2)
 def encoder(spec: str) -> Encoder:
-    """One encoder, with the words it remembers, for each tokenizer in a Python worker."""
+    """One encoder, with the words it remembers, for each tokenizer in a Python worker.
+
+    Spark runs a task on every core already; the tokenizer's own threads would only wait for each other.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Encoder(spec)
 
 
