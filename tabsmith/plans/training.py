@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabsmith.operators import blend as B
+from tabsmith.operators import fold_models as FM
 from tabsmith.operators import models as MD
+from tabsmith.operators import validate as V
+from tabsmith.sources import documents
+from tabsmith.sources.files import write_submission
 from tabsmith.sources.tables import load
 
 LOAN_SPEC = MD.TaskSpec(target="loan_paid_back", id_column="id", problem_type="binary", metric="roc_auc")
 FAMILIES = ("logistic", "forest")
+PUMP_CONDITION = MD.TaskSpec(target="condition", problem_type="multiclass", metric="log_loss", ignored=("flow_rate",))
+PUMP_FLOW = MD.TaskSpec(target="flow_rate", problem_type="regression", metric="rmse", ignored=("condition",))
 
 
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +58,40 @@ def blend_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.blend_rows(load(spark, data_dir, "predictions"))
 
 
+def multiclass_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The condition of every pump with the probability of each condition, by the best family."""
+    fitted = FM.fit_folds(load(spark, data_dir, "pump_train"), PUMP_CONDITION)
+    return FM.class_predictions(fitted, load(spark, data_dir, "pump_test"), FM.log_loss_board(fitted)[0]["model"])
+
+
+def regression_ensemble_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flow rate of every pump by several models and by their blend."""
+    fitted = FM.fit_folds(load(spark, data_dir, "pump_train"), PUMP_FLOW)
+    return FM.blended_predictions(fitted, load(spark, data_dir, "pump_test"), FM.blend_board(fitted)[1])
+
+
+@contextmanager
+def _model_stage(spark: SparkSession, out_dir: str, experiment_id: str, project: str, at: dt.datetime) -> Iterator[dict]:
+    """Record the model stage's start, and its end with the submission file or the error.
+
+    The block puts the path of its submission file under ``submission``.
+    """
+    began, result = time.monotonic(), {}
+
+    def record(action: str, **details) -> None:
+        now = at + dt.timedelta(seconds=time.monotonic() - began) if action != "start" else at
+        documents.append_stage_events(spark, out_dir, [
+            documents.stage_event(experiment_id, project, "model", action, now, os.getpid(), **details)])
+
+    record("start")
+    try:
+        yield result
+    except Exception as exc:
+        record("fail", error=str(exc))
+        raise
+    record("complete", submission_file=f"submissions/{os.path.basename(result['submission'])}")
+
+
 def run_model_training(spark: SparkSession, data_dir: str, out_dir: str, experiment_id: str, at) -> dict:
     """The model stage as a job, leaving its outputs under ``out_dir``.
 
@@ -54,18 +101,7 @@ def run_model_training(spark: SparkSession, data_dir: str, out_dir: str, experim
     order, validates it against the sample, and records the stage end
     (with the error if any step fails).
     """
-    import datetime as dt
-    import os
-    import time
-
-    from tabsmith.operators import validate as V
-    from tabsmith.sources import documents
-    from tabsmith.sources.files import write_submission
-
-    project, began = "loan-repayment-s5", time.monotonic()
-    now = lambda: at + dt.timedelta(seconds=time.monotonic() - began)
-    documents.append_stage_events(spark, out_dir, [documents.stage_event(experiment_id, project, "model", "start", at, os.getpid())])
-    try:
+    with _model_stage(spark, out_dir, experiment_id, "loan-repayment-s5", at) as result:
         train, test = load(spark, data_dir, "loan_train"), load(spark, data_dir, "loan_test")
         sample = load(spark, data_dir, "loan_sample")
         MD.assign_folds(train, LOAN_SPEC.id_column, LOAN_SPEC.folds, LOAN_SPEC.seed).write.mode("overwrite").parquet(
@@ -77,11 +113,38 @@ def run_model_training(spark: SparkSession, data_dir: str, out_dir: str, experim
         sub = MD.predict_proba(model, test, LOAN_SPEC, LOAN_SPEC.target)
         path = write_submission(sub, out_dir, board[0]["model"], at, board[0]["score_val"])
         V.raise_on_failure(V.validate_submission(sub, sample))
-        done = documents.stage_event(experiment_id, project, "model", "complete", now(), os.getpid(),
-                                     submission_file=f"submissions/{os.path.basename(path)}")
-        documents.append_stage_events(spark, out_dir, [done])
-        return {"leaderboard": board, "submission": path, "model": f"{out_dir}/model"}
-    except Exception as exc:
-        failed = documents.stage_event(experiment_id, project, "model", "fail", now(), os.getpid(), str(exc))
-        documents.append_stage_events(spark, out_dir, [failed])
-        raise
+        result |= {"leaderboard": board, "submission": path, "model": f"{out_dir}/model"}
+    return result
+
+
+BOARD_SCHEMA = "rank bigint, model string, score_val double, cv_std double, fit_time double, weight double"
+
+
+def run_pump_training(spark: SparkSession, data_dir: str, out_dir: str, experiment_id: str, at: dt.datetime,
+                      spec: MD.TaskSpec = PUMP_CONDITION, preset: str = "best", settings: dict[str, dict] | None = None,
+                      time_budget: float | None = None) -> dict:
+    """Train on the pump table and leave models, leaderboard, predictions and stage events under ``out_dir``.
+
+    ``spec`` says what to learn: ``PUMP_CONDITION`` writes each test pump's condition by the best
+    family, ``PUMP_FLOW`` its flow rate by the blend of all. ``settings`` (family to parameters)
+    replaces the preset's families; no fit starts after ``time_budget`` seconds, the first family's apart.
+    """
+    with _model_stage(spark, out_dir, experiment_id, "pumps", at) as result:
+        test = load(spark, data_dir, "pump_test")
+        fitted = FM.fit_folds(load(spark, data_dir, "pump_train"), spec, preset, settings, time_budget)
+        if fitted.classes:
+            board = FM.log_loss_board(fitted)
+            rows = FM.class_predictions(fitted, test, board[0]["model"])
+            value = F.col(spec.target)
+        else:
+            board, weights = FM.blend_board(fitted)
+            rows = FM.blended_predictions(fitted, test, weights)
+            value = F.col("prediction").alias(spec.target)
+        spark.createDataFrame(board, BOARD_SCHEMA).write.mode("overwrite").json(f"{out_dir}/leaderboard")
+        fitted.save(f"{out_dir}/model")
+        rows.write.mode("overwrite").parquet(f"{out_dir}/predictions")
+        sub = spark.read.parquet(f"{out_dir}/predictions").where("split = 'test'").select(
+            spec.id_column, value)
+        path = write_submission(sub, out_dir, board[0]["model"], at, board[0]["score_val"])
+        result |= {"leaderboard": board, "submission": path, "model": f"{out_dir}/model"}
+    return result

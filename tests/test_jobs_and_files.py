@@ -158,3 +158,30 @@ def test_append_submissions_stores_ledger_with_new_entries(spark, sf001, scratch
     again = ledger.run_append_submissions(spark, sf001, scratch)
     assert again.count() == first
     assert again.groupBy("project", "id").count().where("count > 1").count() == 0
+
+
+def test_project_ledgers_come_back_as_they_were(spark, scratch):
+    # made up for the test: names and values that a path or a JSON file has to escape
+    names = ["plain", "a b+c", "50%", "50%25", "x=1/y:z", "été *?[1]"]
+    configs = [None, "", "{}", '{"a": 1.50, "b": [1, {"c": "é\\n"}]}', "{'a': 1}", '{"a": 1} x', '{"a": 1}] {"b": 2}',
+               '{"a": 1}, {"b": 2}', '{"a": 1}} {', '{"a": 1}, "b": {"c": 2}', "[1]", '"text"', '{"a": NaN}', '{"a":1,"a":2}', "line\nbreak \"quoted\""]
+    rows = [(name, i, "2025-07-01T00:00:00", f"f{i}.csv", "m", 0.0 if i % 2 else None, None, -0.5, None,
+             None if i % 3 else "", config, None, "h", "two\r\nlines") for name in names for i, config in enumerate(configs)]
+    ledger_rows = spark.createDataFrame(rows, SCHEMAS["ledger"])
+    files.write_project_ledgers(ledger_rows, f"{scratch}/projects")
+    with open(f"{scratch}/projects/plain/submissions/submissions.json", encoding="utf-8") as f:
+        stored = json.load(f)
+    assert [type(e["config"]) for e in stored[:4]] == [type(None), str, dict, dict] and "project" not in stored[0]
+    back = files.read_ledger(spark, f"{scratch}/projects/*/submissions/submissions.json")
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[:2]) == sorted(rows, key=lambda r: r[:2])
+
+
+def test_ledger_exported_in_several_parts_reads_back(spark, scratch):
+    rows = spark.range(120_000).selectExpr(
+        "concat('p', id % 7) AS project", "id", "'t' AS timestamp", "concat('[f,', id, ']') AS filename", "'m' AS model_name",
+        "id / 7 AS local_cv_score", "CAST(NULL AS double) AS cv_std", "0D AS public_score", "0D AS private_score",
+        "'a\\nb]' AS notes", "'{}' AS config", "'' AS experiment_id", "'h' AS git_hash", "'c' AS code_path")
+    path = files.export_ledger(rows, scratch)["json"]
+    assert len([f for f in os.listdir(path) if f.startswith("part-")]) > 1
+    back = files.read_exported_ledger(spark, path)
+    assert back.count() == 120_000 and back.exceptAll(rows.select(back.columns)).isEmpty()

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tabsmith.operators import blend as B
+from tabsmith.operators import fold_models as FM
 from tabsmith.operators import models as MD
 from tabsmith.plans import training
 from tabsmith.sources.tables import load
@@ -87,3 +90,57 @@ def test_blend_is_no_worse_than_the_mean_or_any_single_run(spark, sf001):
             one = rows.merge(run[["row_id", "prediction"]], on="row_id", how="left")
             one["prediction"] = one["prediction"].fillna(one["mean_prediction"])
             assert reached <= rmse(one, "prediction")
+
+
+def test_conditions_come_back_as_text_with_good_probabilities(spark, sf001, scratch):
+    res = training.run_pump_training(spark, sf001, scratch, "exp-2", dt.datetime(2025, 7, 1), time_budget=0)
+    assert [r["model"] for r in res["leaderboard"]] == ["forest"]  # the budget stops the second family
+    train, test = load(spark, sf001, "pump_train"), load(spark, sf001, "pump_test")
+    rows = spark.read.parquet(f"{scratch}/predictions").toPandas()
+    assert set(rows[rows.split == "oof"].id) == {r.id for r in train.select("id").distinct().collect()}
+    assert set(rows[rows.split == "test"].id) == {r.id for r in test.select("id").collect()}
+    assert not rows.duplicated(["split", "id"]).any()
+    truth = {r.id: r.condition for r in train.select("id", "condition").dropna().distinct().collect()}
+    loss = []
+    for row in rows.itertuples():
+        found = dict(row.probabilities)
+        assert set(found) == set(truth.values()) and abs(sum(found.values()) - 1) < 1e-6
+        assert found[row.condition] == max(found.values())
+        if row.split == "oof" and row.id in truth:
+            loss.append(-math.log(max(found[truth[row.id]], 1e-15)))
+    assert sum(loss) / len(loss) <= 0.60
+    assert abs(sum(loss) / len(loss) + res["leaderboard"][0]["score_val"]) < 1e-9
+    PipelineModel.load(f"{res['model']}/forest/0")
+    end = spark.read.parquet(f"{scratch}/stage_events").where("action = 'complete'").first()
+    assert end.submission_file == f"submissions/{os.path.basename(res['submission'])}"
+
+
+def test_blended_flow_is_no_worse_than_any_member(spark, sf001):
+    rows = training.regression_ensemble_job(spark, sf001).toPandas()
+    truth = load(spark, sf001, "pump_train").select("id", "flow_rate").dropDuplicates(["id"]).toPandas()
+    assert np.isfinite(rows.prediction).all()
+    held = rows[rows.split == "oof"].merge(truth, on="id")
+    held = held[np.isfinite(held.flow_rate)]
+    rmse = lambda found: float(np.sqrt(((found - held.flow_rate) ** 2).mean()))
+    assert rmse(held.prediction) <= held.flow_rate.std() / 2
+    for member in dict(held.members.iloc[0]):
+        assert rmse(held.prediction) <= rmse(held.members.map(lambda m: dict(m)[member])) + 1e-9
+
+
+def test_no_model_sees_its_own_fold(spark):
+    # the label depends on the fold alone: only a leak could tell a held-out fold's label
+    spec = MD.TaskSpec("y", problem_type="regression", metric="rmse")
+    rows = spark.range(500).withColumn("x", MD.fold_of("id").cast("double")).withColumn("y", F.when(F.col("x") == 3, 100.0).otherwise(0.0))
+    held = FM.fit_folds(rows, spec, settings={"forest": {"numTrees": 5}}).held_out
+    assert held.where("fold = 3").agg(F.max("forest")).first()[0] == 0
+    assert held.count() == 500
+
+
+def test_blend_weights_match_a_grid_search():
+    errors = np.random.default_rng(1).normal(size=(3, 400)) * [[1.0], [1.2], [3.0]] + [[0.1], [0.0], [0.5]]
+    products = errors @ errors.T / 400
+    weights = FM.blend_weights(products)
+    grid = [np.array([a, b, 100 - a - b]) / 100 for a in range(101) for b in range(101 - a)]
+    assert weights.min() >= 0 and abs(weights.sum() - 1) < 1e-12
+    assert weights @ products @ weights <= min(w @ products @ w for w in grid)
+    assert list(FM.blend_weights(np.zeros((2, 2)))) == [1, 0]
