@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -37,6 +38,10 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(spec)
         own = self.tokenizer.pre_tokenizer
         self.by_word = self.tokenizer.normalizer is None and "ByteLevel(add_prefix_space=False" in repr(own)
+        vocabulary = self.tokenizer.get_vocab()
+        # the byte-level signs for a space and a line break; either begins a token wherever it stands alone
+        self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.opens[[at for token, at in vocabulary.items() if token[:1] in ("Ġ", "Ċ")]] = True
         self.known: dict[str, bytes] = {}
         self.line_break = len(self._encode(["\n"])[0])
 
@@ -47,9 +52,17 @@ class Encoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         if new := {w for w in words if w not in self.known}:
-            self.known.update(zip(new, self._encode([w if w[0] == "\n" else f" {w}" for w in new]), strict=True))
+            self.known.update(zip(new, self._encode_words([w if w[0] == "\n" else f" {w}" for w in new]), strict=True))
         return b"".join(map(self.known.__getitem__, words))[self.line_break :]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode words, each with its space or line break in front, as one text, and cut the ids at those."""
+        joined = self._encode(["".join(words)])[0]
+        cuts = [*(4 * np.flatnonzero(self.opens[np.frombuffer(joined, dtype="<u4")])).tolist(), len(joined)]
+        if len(cuts) != len(words) + 1:
+            return self._encode(words)
+        return [joined[start:end] for start, end in pairwise(cuts)]
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, dtype="<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 

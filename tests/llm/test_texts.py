@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tabsmith.llm.mixing import mix_sources
-from tabsmith.llm.packing import pack
+from tabsmith.llm.packing import Encoder, pack
 from tabsmith.llm.quality import score_quality, train_quality
 from tabsmith.llm.simhash import close_fingerprints, keep_one_per_group, near_duplicate_groups, simhash
 from tabsmith.llm.token_counts import count_tokens
@@ -96,6 +96,17 @@ def test_packed_pieces_rebuild_every_document(spark):
         assert size <= 64 and size & (size - 1) == 0
 
 
+def test_encoder_gives_the_ids_of_its_tokenizer():
+    path = tokenizer("byte_bpe_50k.json")
+    library, random_parts = Tokenizer.from_file(path), random.Random(3)
+    encode = Encoder(library.to_str())
+    parts = ["foo", "don't", "Ġ", "Ċx", "12", "日本", "!!", "<|endoftext|>", "<|", "😀", "\n", "\t", "\x1c", "  "]
+    for i in range(5000):
+        text = "".join(random_parts.choice(parts) + random_parts.choice(["", " ", " ", "\n"]) for _ in range(i % 12))
+        text = " ".join(text.split()) if i % 2 else text
+        assert np.frombuffer(encode(text), dtype="<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_mix_reaches_the_target_shares(spark):
     docs = documents(spark, [f"text {i}" for i in range(8000)])
     mixed = mix_sources(docs, {"s0": 3.0, "s1": 1.0})
