@@ -92,13 +92,19 @@ def read_archives(spark: SparkSession, path: str, payload: Callable[[Column], di
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
-    """(file, block, row, value): what stands between version lines, by the part of the file it was read from."""
-    return spark.read.option("lineSep", VERSION).text(path).select(
+    """(file, block, row, value): what stands between version lines, by the part of the file it was read from.
+
+    Spark cuts files by the cores it has when a read is planned. This read is planned here, once, so that
+    every use of the pieces finds the same blocks and rows, whatever executors come or go in between.
+    """
+    read = spark.read.option("lineSep", VERSION).text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
         "value",
     )
+    planned = read._jdf.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(planned, read._jdf.schema(), False), spark)
 
 
 def _places(pieces: DataFrame) -> DataFrame:

@@ -44,6 +44,22 @@ def test_archives_give_back_every_payload(spark, tmp_path):
         assert i == 1 or got[i].payload == (text or "")
 
 
+def test_archives_are_whole_when_cores_change_before_the_last_read(spark, tmp_path):
+    pages = spark.range(3000).selectExpr("id AS page_id", "'http://a.example/' || id AS url", "repeat(sha1(string(id)), 5) AS html")
+    write_archives(pages.coalesce(2), str(tmp_path / "a"))
+    cores = "spark.sql.leafNodeDefaultParallelism"
+    spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+    try:
+        spark.conf.set(cores, 12)
+        records = read_archives(spark, str(tmp_path / "a"))
+        spark.conf.set(cores, 5)
+        got = {(r.page_id, r.payload) for r in records.collect()}
+    finally:
+        spark.conf.unset(cores)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert got == {(r.page_id, r.html) for r in pages.collect()}
+
+
 def vectors(spark):
     r = np.random.default_rng(2)
     base = r.normal(size=(30, 8))
