@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from operator import eq
 from typing import NamedTuple
+from unicodedata import category
 from zlib import crc32
 
 import numpy as np
@@ -14,16 +15,33 @@ from pyspark.sql import functions as F
 
 from tabsmith.llm.texts import slices
 
-CONTENT = 12
+CONTENT = 14
 #: Hashed one-hot places for the source and the language, and the powers of the text's size.
 METADATA = 32 + 16 + 2
 #: Pseudo-labels that one view gives the other at once, for each class.
 EXCHANGED = 200
 
+#: Which characters are punctuation or symbols, in any script; Unicode has none from 0x20000 on.
+_SYMBOLS = np.array([category(chr(point))[0] in "PS" for point in range(0x20000)] + [False])
+
+
+def _count_symbols(words: list[str]) -> np.ndarray:
+    """Runs of one symbol at least twice in a row, words of symbols only, and all symbols."""
+    if not words:
+        return np.zeros(3)
+    points = np.frombuffer(" ".join(words).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    symbol, space = _SYMBOLS[np.minimum(points, len(_SYMBOLS) - 1)], points == ord(" ")
+    again = np.append(False, (points[1:] == points[:-1]) & symbol[1:])
+    runs = np.count_nonzero(again[1:] & ~again[:-1])
+    mixed = np.cumsum(space)[~symbol & ~space]
+    alone = len(words) - (np.count_nonzero(np.diff(mixed)) + 1 if len(mixed) else 0)
+    return np.array([runs, alone, np.count_nonzero(symbol)])
+
 
 def content_features(text: str | None) -> np.ndarray:
-    """Shares of a whole text's words that are shouted, repeated, short or laced with symbols, and of its lines."""
-    words = repeats = shouted = plain = marked = lone = letters = 0
+    """Shares of a whole text's words that are repeated, shouted, short or laced with symbols, whichever these are."""
+    words = repeats = shouted = plain = letters = 0
+    symbols = np.zeros(3)
     distinct: set[int] = set()
     for part in slices(text or ""):
         cut = part.split()
@@ -31,13 +49,12 @@ def content_features(text: str | None) -> np.ndarray:
         repeats += sum(map(eq, cut, cut[1:]))
         shouted += sum(map(str.isupper, cut))
         plain += sum(map(str.isalpha, cut))
-        marked += sum(part.count(mark) for mark in ("!!", "***", "###", "$$$", "%%%", "&&&"))
-        lone += part.count(" | ")
+        symbols += _count_symbols([word for word in cut if not word.isalnum()])
         letters += sum(map(len, cut))
         distinct.update(map(hash, cut))
     n = max(words, 1)
-    shares = np.array([repeats, shouted, marked, lone, n - plain, len(distinct)]) / n
-    return np.concatenate([shares, np.sqrt(np.minimum(shares[:4], 1)), [letters / n / 10, np.log1p(words) / 10]])
+    shares = np.array([repeats, shouted, *symbols, n - plain, len(distinct)]) / n
+    return np.concatenate([shares, np.sqrt(np.minimum(shares[:5], 1)), [letters / n / 10, np.log1p(words) / 10]])
 
 
 def metadata_features(source: str | None, lang: str | None, size: int) -> np.ndarray:

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tabsmith.llm.mixing import mix_sources
 from tabsmith.llm.packing import Encoder, pack
-from tabsmith.llm.quality import score_quality, train_quality
+from tabsmith.llm.quality import content_features, score_quality, train_quality
 from tabsmith.llm.simhash import close_fingerprints, keep_one_per_group, near_duplicate_groups, simhash
 from tabsmith.llm.token_counts import count_tokens
 from tabsmith.llm.toxicity import score_toxicity, train_toxicity
@@ -132,3 +132,12 @@ def test_scores_on_held_out_documents(spark, sf001, target):
     odd = score(documents(spark, ODD).drop("toxicity"), model).collect()
     assert len(odd) == len(ODD) and all(0 <= r[name] <= 1 for r in odd)
     assert all(0 <= r[name] <= 1 for r in score(docs, train(docs, labels.limit(0))).limit(5).collect())
+
+
+@pytest.mark.parametrize("mark", ["=", "~", "@", "•", "。", "🙂"])
+def test_quality_features_see_every_symbol(mark):
+    # junk made up for the test
+    junk = "Buy*** now*** * * cheap ** pills*, and more. " * 20
+    assert content_features(junk.replace("*", mark)).tolist() == content_features(junk).tolist()
+    runs, alone, symbols = content_features(junk)[2:5] * len(junk.split())
+    assert (round(runs), round(alone), round(symbols)) == (60, 60, 260)
