@@ -144,3 +144,16 @@ def test_blend_weights_match_a_grid_search():
     assert weights.min() >= 0 and abs(weights.sum() - 1) < 1e-12
     assert weights @ products @ weights <= min(w @ products @ w for w in grid)
     assert list(FM.blend_weights(np.zeros((2, 2)))) == [1, 0]
+
+
+def test_every_category_and_word_has_its_own_features(spark):
+    # levels and notes made up for the test; the words alone are more than 256
+    rows = [(i, i % 2, f"g{i % 90}", f"note{i % 400} about{i % 7}") for i in range(1200)]
+    train = spark.createDataFrame(rows, "id long, y int, grade string, note string")
+    spec = MD.TaskSpec(target="y")
+    for kept, distinct in (("grade", 90), ("note", 2800)):
+        vectors = {tuple(r.features) for r in MD.fit_features(train.select("id", "y", kept), spec).collect()}
+        assert len(vectors) == min(distinct, train.select(kept).distinct().count())
+    model = MD.feature_pipeline(train, spec).fit(train)
+    new = spark.createDataFrame([(1, 0, "unseen", "unseen words"), (2, 0, None, None)], train.schema)
+    assert [r.features.numNonzeros() for r in model.transform(new).collect()] == [0, 0]
