@@ -53,9 +53,17 @@ def score_text(c: Column) -> Column:
     return F.when(c.isNull(), F.lit("-")).otherwise(F.format_string("%.5f", F.round(c, 5)))
 
 
-def list_submissions(ledger: DataFrame) -> DataFrame:
-    """Ledger rows with scores and identifiers shortened for reading."""
-    return ledger.select(
+def list_submissions(ledger: DataFrame, sort_by: str = "id", limit: int | None = None) -> DataFrame:
+    """Ledger rows with scores and identifiers shortened for reading, by project.
+
+    Within a project they are in order of ``sort_by``, a ledger column: ids ascending, anything else
+    descending with nulls last. ``limit`` keeps the first so many of each project.
+    """
+    order = [F.col("id")] if sort_by == "id" else [F.col(sort_by).desc_nulls_last(), F.col("id")]
+    if limit is not None:
+        place = F.row_number().over(Window.partitionBy("project").orderBy(*order))
+        ledger = ledger.withColumn("_place", place).where(F.col("_place") <= limit)
+    return ledger.orderBy("project", *order).select(
         "project", "id", "filename", "model_name",
         score_text(F.col("local_cv_score")).alias("local"),
         score_text(F.col("public_score")).alias("public"),
@@ -63,7 +71,7 @@ def list_submissions(ledger: DataFrame) -> DataFrame:
         F.coalesce(F.left(F.col("git_hash"), F.lit(7)), F.lit("")).alias("git_short"),
         F.coalesce(F.right(F.col("experiment_id"), F.lit(15)), F.lit("")).alias("experiment_tail"),
         F.coalesce(F.left(F.col("notes"), F.lit(25)), F.lit("")).alias("notes_head"),
-    ).orderBy("project", "id")
+    )
 
 
 def ledger_summary(ledger: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of
+from tabsmith.operators import ledger as ledger_operators
 from tabsmith.operators import validate as V
 from tabsmith.plans import eda, evaluation, ledger, pages, stages, submission
 from tabsmith.sources import files
@@ -185,3 +186,15 @@ def test_ledger_exported_in_several_parts_reads_back(spark, scratch):
     assert len([f for f in os.listdir(path) if f.startswith("part-")]) > 1
     back = files.read_exported_ledger(spark, path)
     assert back.count() == 120_000 and back.exceptAll(rows.select(back.columns)).isEmpty()
+
+
+def test_submissions_are_listed_by_any_column_up_to_a_limit(spark):
+    rows = [("a", 1, 0.5), ("a", 2, None), ("a", 3, 0.9), ("b", 1, 0.7)]
+    made = spark.createDataFrame(rows, "project string, id long, public_score double")
+    for name in ("filename", "model_name", "git_hash", "experiment_id", "notes"):
+        made = made.withColumn(name, F.lit("x"))
+    made = made.withColumns({"local_cv_score": F.lit(0.1), "private_score": F.lit(0.1)})
+    listed = lambda **how: [(r.project, r.id) for r in ledger_operators.list_submissions(made, **how).collect()]
+    assert listed() == [("a", 1), ("a", 2), ("a", 3), ("b", 1)]
+    assert listed(sort_by="public_score") == [("a", 3), ("a", 1), ("a", 2), ("b", 1)]
+    assert listed(sort_by="public_score", limit=1) == [("a", 3), ("b", 1)]
