@@ -157,3 +157,14 @@ def test_every_category_and_word_has_its_own_features(spark):
     model = MD.feature_pipeline(train, spec).fit(train)
     new = spark.createDataFrame([(1, 0, "unseen", "unseen words"), (2, 0, None, None)], train.schema)
     assert [r.features.numNonzeros() for r in model.transform(new).collect()] == [0, 0]
+
+
+def test_binary_training_keeps_to_preset_settings_and_time_budget(spark):
+    train = spark.range(200).selectExpr("id", "cast(id % 3 = 0 AS int) AS y", "id % 3 + id % 5 AS x")
+    spec = MD.TaskSpec(target="y", folds=2)
+    _, board, _ = MD.fit_auto(train, spec, preset="fast")
+    assert [row["model"] for row in board] == ["logistic"]
+    settings = {"forest": {"numTrees": 3}, "logistic": {}}
+    model, board, held_out = MD.fit_auto(train, spec, settings=settings, time_budget=0)
+    assert [row["model"] for row in board] == ["forest"] and held_out.count() == 200
+    assert model.stages[-1].getNumTrees == 3
