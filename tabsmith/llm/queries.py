@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tabsmith.llm.inner_products import top_inner_products
 from tabsmith.llm.mixing import mix_sources
 from tabsmith.llm.packing import pack
+from tabsmith.llm.phrases import collocations
 from tabsmith.llm.quality import score_quality, train_quality
 from tabsmith.llm.simhash import near_duplicate_groups
 from tabsmith.llm.token_counts import count_tokens
@@ -124,3 +125,8 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rule decides about each page's url, and how."""
     judged = judge_urls(_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language among phrases that occur at least 100 times."""
+    return collocations(_table(spark, data_dir, "documents"), least=100, most=2000)
