@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsmith.llm.inner_products import top_inner_products
+from tabsmith.llm.languages import predict_languages, train_languages
 from tabsmith.llm.mixing import mix_sources
 from tabsmith.llm.packing import pack
 from tabsmith.llm.phrases import collocations
@@ -130,3 +131,11 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 strongest collocations of each language among phrases that occur at least 100 times."""
     return collocations(_table(spark, data_dir, "documents"), least=100, most=2000)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    docs = _table(spark, data_dir, "documents")
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    found = predict_languages(docs, train_languages(docs.filter(~apart)), score="score")
+    return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score")
