@@ -22,9 +22,9 @@ from tabsmith.session import checkpoint_root
 #: Most words of a phrase.
 LONGEST = 5
 #: Bytes of text that the numpy code works on at once.
-WINDOW = 1 << 21
+WINDOW = 1 << 20
 #: Hashes that a task counts before it passes them on.
-COUNTED = 1 << 22
+COUNTED = 1 << 21
 #: Bits of the filter that holds the hashes of frequent words and pairs: 16 MB, whatever the input.
 FILTER_BITS = 1 << 27
 #: Phrases of one range, about, and the rows from whose phrases the ranges are taken.
@@ -172,19 +172,31 @@ class Words(NamedTuple):
         return _BLANKS.sub(" ", self.data[self.starts[first] : self.ends[first + size - 1]].decode())
 
 
+def _joined(texts: Iterable[str]) -> Iterator[bytes]:
+    """Texts in lower case, short ones together, as pieces never cross a line end."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size >= WINDOW // 2:
+            yield "\n".join(held).encode().lower()
+            held, size = [], 0
+    yield "\n".join(held).encode().lower()
+
+
 def _windows(batch: pd.DataFrame) -> Iterator[tuple[str, Words]]:
     """Words of all texts by language, A-Z in lower case; long texts are cut between words."""
     for lang, texts in batch.groupby("lang", sort=False)["text"]:
-        data = "\n".join(texts).encode().lower()
         language = int(pd.util.hash_array(np.array([lang], dtype=object))[0])
-        at = end = repeated = 0
-        while end < len(data):
-            cut = _SPLIT.search(data, max(at + WINDOW, end + 1))
-            end = cut.start() if cut else len(data)
-            words = Words.read(data[at:end], language, repeated)
-            yield lang, words
-            repeated = min(LONGEST - 1, len(words.starts))
-            at = at + int(words.starts[-repeated]) if repeated else end
+        for data in _joined(texts):
+            at = end = repeated = 0
+            while end < len(data):
+                cut = _SPLIT.search(data, max(at + WINDOW, end + 1))
+                end = cut.start() if cut else len(data)
+                words = Words.read(data[at:end], language, repeated)
+                yield lang, words
+                repeated = min(LONGEST - 1, len(words.starts))
+                at = at + int(words.starts[-repeated]) if repeated else end
 
 
 def _hash_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
