@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import re
 from bisect import bisect_left, bisect_right
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from heapq import merge
 from itertools import groupby
@@ -199,67 +198,80 @@ def _windows(batch: pd.DataFrame) -> Iterator[tuple[str, Words]]:
                 at = at + int(words.starts[-repeated]) if repeated else end
 
 
-def _hash_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hashes of the words and pairs of words of a task, with their counts."""
-    held: list[np.ndarray] = []
-
-    def counted() -> pd.DataFrame:
-        keys, counts = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_counts=True)
-        held.clear()
-        return pd.DataFrame({"key": keys.view(np.int64), "n": counts})
-
-    for batch in batches:
-        for _, words in _windows(batch):
-            held += [words.phrases(size)[1] for size in (1, 2)]
-            if sum(map(len, held)) >= COUNTED:
-                yield counted()
-    yield counted()
-
-
 def _slots(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two bits of the filter for each hash."""
     keys = keys.view(np.uint64)
     return tuple((keys >> np.uint64(shift)) % np.uint64(FILTER_BITS) for shift in (0, 32))
 
 
-def _frequent(texts: DataFrame, least: int) -> np.ndarray:
-    """Filter that knows every word and pair of words with at least ``least`` occurrences, and few others.
+def _knows(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return np.logical_and(*(known[s >> np.uint64(3)] >> (s & np.uint64(7)).astype(np.uint8) & 1 for s in _slots(keys)))
+
+
+def _likely(words: Words, known: np.ndarray | None, sizes: Iterable[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """By size: first words and hashes of the phrases whose pairs of words the filter knows, of all without a filter."""
+    pairs = np.ones(len(words.starts), dtype=bool)
+    if known is not None:
+        # also those counted before, which longer phrases begin with
+        first, hashes = words._replace(repeated=0).phrases(2)
+        pairs[:] = False
+        pairs[first] = _knows(known, hashes)
+    for size in sizes:
+        first, hashes = words.phrases(size)
+        if size > 1:
+            keep = np.logical_and.reduce([pairs[first + i] for i in range(size - 1)])
+            first, hashes = first[keep], hashes[keep]
+        yield size, first, hashes
+
+
+def _frequent(texts: DataFrame, least: int, sizes: tuple[int, ...], known: np.ndarray | None = None) -> np.ndarray:
+    """Filter that knows the phrases of these sizes with at least ``least`` occurrences, and few others.
 
-    The hashes are counted exactly by all tasks; only bits of the filter come to the driver.
+    Of longer phrases only those are counted whose pairs of words are ``known``; the filter keeps
+    what that one knows. Hashes are counted exactly by all tasks, and only bits of the filter come
+    to the driver.
     """
-    counts = texts.mapInPandas(_hash_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    shared = texts.sparkSession.sparkContext.broadcast(known)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[np.ndarray] = []
+
+        def counted() -> pd.DataFrame:
+            keys, counts = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_counts=True)
+            held.clear()
+            return pd.DataFrame({"key": keys.view(np.int64), "n": counts})
+
+        for batch in batches:
+            for _, words in _windows(batch):
+                held += [hashes for _, _, hashes in _likely(words, shared.value, sizes)]
+                if sum(map(len, held)) >= COUNTED:
+                    yield counted()
+        yield counted()
 
     def bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             slots = np.concatenate(_slots(batch["key"].to_numpy()))
             yield pd.DataFrame({"byte": (slots >> np.uint64(3)).astype(np.int64), "bits": 1 << (slots & np.uint64(7)).astype(np.int64)})
 
+    counts = texts.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     found = counts.filter(F.col("n") >= least).select("key").mapInPandas(bits, "byte long, bits long")
     rows = found.groupBy("byte").agg(F.bit_or("bits").alias("bits")).toPandas()
-    known = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
-    known[rows["byte"]] = rows["bits"]
-    return known
+    result = np.zeros(FILTER_BITS // 8, dtype=np.uint8) if known is None else known.copy()
+    result[rows["byte"]] |= rows["bits"].to_numpy(dtype=np.uint8)
+    return result
 
 
-def _knows(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return np.logical_and(*(known[s >> np.uint64(3)] >> (s & np.uint64(7)).astype(np.uint8) & 1 for s in _slots(keys)))
-
-
-def _count_phrases(words: Words, known: np.ndarray, counts: Counter) -> None:
-    """Add the counts of all phrases of a window whose words and pairs of words the filter knows."""
-    counts[""] += max(len(words.starts) - words.repeated, 0)
-    pairs = np.zeros(len(words.starts), dtype=bool)
-    for size in range(1, LONGEST + 1):
-        first, hashes = words.phrases(size)
-        if size == 2:
-            # also those counted before, which longer phrases begin with
-            every, keys = words._replace(repeated=0).phrases(2)
-            pairs[every] = _knows(known, keys)
-        keep = _knows(known, hashes) if size == 1 else np.logical_and.reduce([pairs[first + i] for i in range(size - 1)])
-        first, hashes = first[keep], hashes[keep]
-        _, at, n = np.unique(hashes, return_index=True, return_counts=True)
-        for i, count in zip(first[at].tolist(), n.tolist(), strict=True):
-            counts[words.text(i, size)] += count
+def _count_phrases(words: Words, known: np.ndarray, counts: dict[int, list]) -> None:
+    """Add the known phrases of a window to ``counts``, by hash: the phrase and its count. 0 counts all words."""
+    counts.setdefault(0, ["", 0])[1] += max(len(words.starts) - words.repeated, 0)
+    for size, first, hashes in _likely(words, known, range(1, LONGEST + 1)):
+        keep = _knows(known, hashes)
+        keys, at, n = np.unique(hashes[keep], return_index=True, return_counts=True)
+        for key, i, count in zip(keys.tolist(), first[keep][at].tolist(), n.tolist(), strict=True):
+            if key in counts:
+                counts[key][1] += count
+            else:
+                counts[key] = [words.text(i, size), count]
 
 
 def count_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, list[Phrase]]:
@@ -270,14 +282,15 @@ def count_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, list[Phrase]]
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").filter("text is not null")
-    known = docs.sparkSession.sparkContext.broadcast(_frequent(texts, least))
+    longer = tuple(range(3, LONGEST + 1))
+    known = docs.sparkSession.sparkContext.broadcast(_frequent(texts, least, longer, _frequent(texts, least, (1, 2))))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, Counter] = {}
+        counts: dict[str, dict] = {}
         for batch in batches:
             for lang, words in _windows(batch):
-                _count_phrases(words, known.value, counts.setdefault(lang, Counter()))
-        counted = sorted(((lang, *phrase.split(" ")) if phrase else (lang,), n) for lang, own in counts.items() for phrase, n in own.items())
+                _count_phrases(words, known.value, counts.setdefault(lang, {}))
+        counted = sorted(((lang, *phrase.split(" ")) if phrase else (lang,), n) for lang, own in counts.items() for phrase, n in own.values())
         for at in range(0, len(counted), RANGE):
             part = counted[at : at + RANGE]
             middle = [list(p) for p, _ in part[:: RANGE // 16]]

@@ -64,10 +64,10 @@ def test_long_texts_are_counted_across_windows(monkeypatch):
     texts = [_random_text(r, 400), "w" * 500 + " a b", "", _random_text(r, 3)]
     monkeypatch.setattr(phrases, "WINDOW", 40)
     known = phrases.np.full(FILTER_BITS // 8, 255, dtype="uint8")
-    counts = Counter()
+    counts = {}
     for _, words in phrases._windows(pd.DataFrame({"lang": "en", "text": texts})):
         phrases._count_phrases(words, known, counts)
-    assert +counts == +Counter({" ".join(p): n for p, n in _counts(("en", t) for t in texts)["en"].items()})
+    assert dict(counts.values()) == +Counter({" ".join(p): n for p, n in _counts(("en", t) for t in texts)["en"].items()})
 
 
 def test_automata_keep_add_and_look_up_counts():
