@@ -21,7 +21,7 @@ LETTERS = "A-Za-zÀ-ÿ"
 #: Words of one index, and words looked up at once.
 INDEXED, BATCH = 1 << 13, 1 << 12
 #: Distinct words that a task counts before it passes them on.
-COUNTED = 1_000_000
+COUNTED = 200_000
 #: Sorts after every word.
 LAST = "\U0010ffff"
 
@@ -149,7 +149,7 @@ def count_words(docs: DataFrame, least_length: int = 5) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter = Counter()
         for batch in batches:
-            for text in batch["text"]:
+            for text in filter(None, batch["text"]):
                 # bytes in lower case change only A-Z
                 seen.update(runs(text.encode().lower().decode()))
                 if len(seen) >= COUNTED:
@@ -157,7 +157,7 @@ def count_words(docs: DataFrame, least_length: int = 5) -> DataFrame:
                     seen.clear()
         yield pd.DataFrame({"word": pd.Series(list(seen), dtype=object), "n": pd.Series(list(seen.values()), dtype="int64")})
 
-    counts = docs.select("text").filter("text is not null").mapInPandas(count, "word string, n long")
+    counts = docs.select("text").mapInPandas(count, "word string, n long")
     return counts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
