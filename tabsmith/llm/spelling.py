@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -146,18 +147,23 @@ def count_words(docs: DataFrame, least_length: int = 5) -> DataFrame:
     """``word`` and ``n``, how often it occurs in all texts; words are runs of letters, A-Z in lower case."""
     runs = re.compile(f"[{LETTERS}]{{{least_length},}}").findall
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
+
+        def counted() -> pa.RecordBatch:
+            rows = pa.record_batch({"word": pa.array(seen, pa.string()), "n": pa.array(seen.values(), pa.int64())})
+            seen.clear()
+            return rows
+
         for batch in batches:
-            for text in filter(None, batch["text"]):
+            for text in batch.column("text"):
                 # bytes in lower case change only A-Z
-                seen.update(runs(text.encode().lower().decode()))
+                seen.update(runs((text.as_py() or "").encode().lower().decode()))
                 if len(seen) >= COUNTED:
-                    yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
-                    seen.clear()
-        yield pd.DataFrame({"word": pd.Series(list(seen), dtype=object), "n": pd.Series(list(seen.values()), dtype="int64")})
+                    yield counted()
+        yield counted()
 
-    counts = docs.select("text").mapInPandas(count, "word string, n long")
+    counts = docs.select("text").mapInArrow(count, "word string, n long")
     return counts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
