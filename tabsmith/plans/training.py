@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsmith.operators import blend as B
+from tabsmith.operators import encoding
 from tabsmith.operators import fold_models as FM
 from tabsmith.operators import models as MD
+from tabsmith.operators import profile
+from tabsmith.operators import stacking as ST
 from tabsmith.operators import validate as V
 from tabsmith.sources import documents
 from tabsmith.sources.files import write_submission
@@ -70,6 +73,48 @@ def regression_ensemble_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return FM.blended_predictions(fitted, load(spark, data_dir, "pump_test"), FM.blend_board(fitted)[1])
 
 
+#: Tables and targets of the automatic training job, with the columns that tell another target.
+AUTO_TASKS = [("loan", "loan_paid_back", ()), ("pump", "condition", ("flow_rate",)), ("pump", "flow_rate", ("condition",))]
+METRICS = {"binary": "roc_auc", "multiclass": "accuracy", "regression": "mean_absolute_error"}
+#: Few, strong rounds: several classes take a model each.
+BOOSTED = {"boosted": {"maxIter": 12, "stepSize": 0.3}}
+
+
+def _train_auto(train: DataFrame, target: str, ignored: tuple, preset: str, settings: dict[str, dict] | None,
+                time_budget: float | None) -> FM.FoldModels:
+    """Fit a preset's families for the kind of task that the target's values call for."""
+    kind = profile.infer_problem_type(train, target).first()["problem_type"]
+    spec = MD.TaskSpec(target, problem_type=kind, metric=METRICS[kind], ignored=ignored)
+    return FM.fit_folds(train, spec, preset, settings, MD.BUDGETS[preset] if time_budget is None else time_budget)
+
+
+def auto_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model families ranked by held-out score for repayment of loans, condition and flow rate of pumps."""
+    boards = []
+    for table, target, ignored in AUTO_TASKS:
+        fitted = _train_auto(load(spark, data_dir, f"{table}_train"), target, ignored, "medium", None, None)
+        boards += [(target, fitted.spec.problem_type, fitted.spec.metric, *row.values()) for row in FM.score_board(fitted)]
+    return spark.createDataFrame(boards, "target string, problem_type string, metric string, model string, status string, "
+                                         "score_val double, rank bigint")
+
+
+def target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text value of the loan tables as its smoothed repayment rate in the other folds."""
+    return encoding.target_encoding(load(spark, data_dir, "loan_train"), load(spark, data_dir, "loan_test"), LOAN_SPEC)
+
+
+def boosted_multiclass_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The condition of every pump with the probability of each condition, by boosted trees."""
+    fitted = FM.fit_folds(load(spark, data_dir, "pump_train"), PUMP_CONDITION, settings=BOOSTED)
+    return FM.class_predictions(fitted, load(spark, data_dir, "pump_test"), "boosted")
+
+
+def stacking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each loan is paid back, by several models and by one that learned to weigh them."""
+    stack = ST.fit_stack(FM.fit_folds(load(spark, data_dir, "loan_train"), LOAN_SPEC, "medium"))
+    return ST.stacked_predictions(stack, load(spark, data_dir, "loan_test"))
+
+
 @contextmanager
 def _model_stage(spark: SparkSession, out_dir: str, experiment_id: str, project: str, at: dt.datetime) -> Iterator[dict]:
     """Record the model stage's start, and its end with the submission file or the error.
@@ -148,3 +193,45 @@ def run_pump_training(spark: SparkSession, data_dir: str, out_dir: str, experime
         path = write_submission(sub, out_dir, board[0]["model"], at, board[0]["score_val"])
         result |= {"leaderboard": board, "submission": path, "model": f"{out_dir}/model"}
     return result
+
+
+def run_auto_training(spark: SparkSession, data_dir: str, out_dir: str, at: dt.datetime, preset: str = "medium",
+                      settings: dict[str, dict] | None = None, time_budget: float | None = None) -> dict[str, list[dict]]:
+    """Train for all targets; leave each one's leaderboard, best model and test predictions under ``out_dir/<target>``.
+
+    ``settings`` (family to parameters) and ``time_budget`` (seconds for each target) stand in for
+    the preset's. Fits that run when the budget is spent are ended. A test table without the id
+    column is an error.
+    """
+    boards = {}
+    for table, target, ignored in AUTO_TASKS:
+        test, path = load(spark, data_dir, f"{table}_test"), f"{out_dir}/{target}"
+        fitted = _train_auto(load(spark, data_dir, f"{table}_train"), target, ignored, preset, settings, time_budget)
+        boards[target] = FM.score_board(fitted)
+        best, columns = boards[target][0], "model string, status string, score_val double, rank bigint"
+        spark.createDataFrame(boards[target], columns).write.mode("overwrite").json(f"{path}/leaderboard")
+        fitted.save(f"{path}/model", [best["model"]])
+        found = fitted.score_new(test, [best["model"]])
+        value = F.col(best["model"])
+        if fitted.spec.problem_type == "binary":
+            value = value[1]
+        elif fitted.classes:
+            value = F.get(F.array(*[F.lit(c) for c in fitted.classes]), F.array_position(value, F.array_max(value)).cast("int") - 1)
+        write_submission(found.select(fitted.spec.id_column, value.alias(target)), path, best["model"], at, best["score_val"])
+    return boards
+
+
+def run_stacking(spark: SparkSession, data_dir: str, out_dir: str, experiment_id: str, at: dt.datetime, preset: str = "medium",
+                 settings: dict[str, dict] | None = None, time_budget: float | None = None) -> dict:
+    """Stack models of loan repayment; leave both levels' models, the leaderboard, test predictions and stage events."""
+    with _model_stage(spark, out_dir, experiment_id, "loan-repayment-s5", at) as result:
+        stack = ST.fit_stack(FM.fit_folds(load(spark, data_dir, "loan_train"), LOAN_SPEC, preset, settings, time_budget))
+        board = ST.stack_board(stack)
+        spark.createDataFrame(board, "rank bigint, model string, log_loss double, roc_auc double").write.mode("overwrite").json(
+            f"{out_dir}/leaderboard")
+        stack.save(f"{out_dir}/model")
+        found = stack.score_new(load(spark, data_dir, "loan_test")).select("id", F.col("prediction").alias(LOAN_SPEC.target))
+        score = next(row["roc_auc"] for row in board if row["model"] == "stack")
+        path = write_submission(found, out_dir, "stack", at, score)
+        result |= {"leaderboard": board, "submission": path, "model": f"{out_dir}/model"}
+    return result
