@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -521,3 +522,95 @@ SELECT page_id, html_hash, tree_hash,
        html_hash <> lag(html_hash) OVER (PARTITION BY project, kind ORDER BY fetched_at, page_id) AS changed
 FROM h
 """
+
+
+_TOKEN = re.compile(r'''\s*(?:(?P<key>"(?:[^"\\]|\\.)*")\s*:|(?P<value>"(?:[^"\\]|\\.)*"|[^\s{}\[\],:"]+)|(?P<sign>[{}\[\],]))\s*''')
+
+
+def parse_nested(text: str):
+    """The value of a JSON text nested to any depth; a ValueError if it isn't valid."""
+    top: list = []
+    stack, state, key, at = [top], "first", None, 0
+    while at < len(text):
+        token = _TOKEN.match(text, at)
+        if token is None:
+            raise ValueError(f"unexpected sign at {at}")
+        at, holder = token.end(), stack[-1]
+        keyed, sign = isinstance(holder, dict), token["sign"]
+        if token["key"] is not None and keyed and state in ("first", "key"):
+            key, state = json.loads(token["key"]), "value"
+        elif sign == "," and state == "next" and len(stack) > 1:
+            state = "key" if keyed else "value"
+        elif sign in ("}", "]") and state in ("first", "next") and len(stack) > 1 and keyed == (sign == "}"):
+            stack.pop()
+            state = "next"
+        elif (token["value"] is not None or sign in ("{", "[")) and (state == "value" or state == "first" and not keyed):
+            value = json.loads(token["value"]) if sign is None else {} if sign == "{" else []
+            if keyed:
+                holder[key] = value
+            else:
+                holder.append(value)
+            if sign is None:
+                state = "next"
+            else:
+                stack.append(value)
+                state = "first"
+        else:
+            raise ValueError(f"unexpected {token[0].strip()!r} before {at}")
+    if len(stack) > 1 or not top:
+        raise ValueError("the text ends too early")
+    return top[0]
+
+
+def _text(value) -> str | None:
+    return value if value is None or isinstance(value, str) else json.dumps(value)
+
+
+def number_nodes(doc: str | None) -> list[list]:
+    """Nodes of a tree as [pre, post, parent, depth, role, name], by ``pre``; none without a valid tree."""
+    try:
+        tree = json.loads(doc or "")
+    except RecursionError:
+        try:
+            tree = parse_nested(doc)
+        except ValueError:
+            return []
+    except ValueError:
+        return []
+    nodes, done, stack = [], 0, [(tree, None, 0)] if isinstance(tree, dict) else []
+    while stack:
+        node, parent, depth = stack.pop()
+        if node is None:
+            done += 1
+            nodes[parent - 1][1] = done
+            continue
+        nodes.append([len(nodes) + 1, 0, parent, depth, _text(node.get("role")), _text(node.get("name"))])
+        children, own = node.get("children"), len(nodes)
+        # the node is done after its children
+        stack.append((None, own, depth))
+        if isinstance(children, list):
+            stack.extend((child, own, depth + 1) for child in reversed(children) if isinstance(child, dict))
+    return nodes
+
+
+def tree_nodes(pages: DataFrame, tree_col: str = "tree") -> DataFrame:
+    """All nodes of stored accessibility trees, numbered so that a subtree is a range.
+
+    ``pre`` numbers a page's nodes with each before its children, ``post`` with each after them, both
+    from 1. Node a lies above node b exactly when ``a.pre < b.pre and a.post > b.post``. Trees may be
+    nested to any depth; a tree that is NULL, not valid JSON or not an object has no nodes.
+    """
+    names = ["page_id", "pre", "post", "parent", "depth", "role", "name"]
+
+    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for page_id, doc in batch.itertuples(index=False):
+                rows += [(page_id, *node) for node in number_nodes(doc)]
+                if len(rows) > 100_000:
+                    yield pd.DataFrame(rows, columns=names).astype({"parent": "Int64"})
+                    rows = []
+            yield pd.DataFrame(rows, columns=names).astype({"parent": "Int64"})
+
+    return pages.select("page_id", tree_col).mapInPandas(
+        number, "page_id bigint, pre bigint, post bigint, parent bigint, depth bigint, role string, name string")

@@ -232,6 +232,52 @@ def leaderboard_position(board: DataFrame, user: str) -> DataFrame:
     )
 
 
+def user_positions(board: DataFrame) -> DataFrame:
+    """Every user on every snapshot where a member's name is, or contains, the user's name.
+
+    Users are all member names, in lower case and without outer white space. ``rank``, ``percentile`` and
+    ``team_name`` are those of the best team with exactly that member, ``partial_rank`` is that of the
+    best team with a member whose name contains the user's; ``total`` counts the snapshot's rows.
+
+    Which names contain which users is found once for all snapshots: distinct names are cut into
+    their pieces of every length that some user's name has, and pieces are joined with users as
+    whole keys, so no name is compared with every other one.
+    """
+    names = F.array_distinct(F.transform(F.split("TeamMemberUserNames", ","), lambda m: F.lower(F.regexp_replace(m, r"(?U)^\s+|\s+$", ""))))
+    team = F.struct(F.col("Rank").cast("bigint").alias("rank"), F.col("TeamName").alias("team_name"))
+    members = board.select("snapshot_id", team.alias("team"), F.explode(names).alias("name")).where("name != ''")
+    best = members.groupBy("snapshot_id", "name").agg(F.min("team").alias("team"))
+    users = best.select("name").distinct()
+    # one number for each length that occurs
+    lengths = F.array(*[F.lit(r[0]) for r in users.select(F.length("name")).distinct().collect()] or [F.lit(0)])
+    size = F.length("name")
+    pieces = F.flatten(F.transform(F.filter(lengths, lambda n: n <= size), lambda n: F.transform(
+        F.sequence(F.lit(1), size - n + 1), lambda at: F.substring(F.col("name"), at, n))))
+    inside = users.select("name", F.explode(F.array_distinct(pieces)).alias("user"))
+    found = inside.join(users.withColumnRenamed("name", "user"), "user", "left_semi")
+    own = F.when(F.col("name") == F.col("user"), F.col("team"))
+    placed = best.join(found, "name").groupBy("user", "snapshot_id").agg(F.min(own).alias("own"), F.min("team.rank").alias("partial_rank"))
+    totals = board.groupBy("snapshot_id").agg(F.count("*").alias("total"))
+    return placed.join(totals, "snapshot_id").select(
+        "user", "snapshot_id", "total", F.col("own.rank").alias("rank"), (100.0 * F.col("own.rank") / F.col("total")).alias("percentile"),
+        F.col("own.team_name").alias("team_name"), "partial_rank")
+
+
+USER_POSITIONS_SQL = r"""
+WITH m AS (SELECT DISTINCT snapshot_id, "Rank" AS rank, "TeamName" AS team_name,
+                  lower(regexp_replace(unnest(string_split("TeamMemberUserNames", ',')), '^\s+|\s+$', '', 'g')) AS name FROM board_rows),
+u AS (SELECT DISTINCT name AS "user" FROM m WHERE name <> ''),
+inside AS (SELECT u."user", n."user" AS name FROM u JOIN u n ON contains(n."user", u."user")),
+t AS (SELECT snapshot_id, count(*) AS total FROM board_rows GROUP BY snapshot_id),
+p AS (SELECT i."user", m.snapshot_id, min(m.rank) AS partial_rank, min(m.rank) FILTER (m.name = i."user") AS rank,
+             arg_min(m.team_name, (m.rank, m.team_name)) FILTER (m.name = i."user") AS team_name
+      FROM inside i JOIN m USING (name) GROUP BY i."user", m.snapshot_id)
+SELECT p."user", p.snapshot_id, t.total::BIGINT AS total, p.rank::BIGINT AS rank, 100.0::DOUBLE * p.rank / t.total AS percentile,
+       p.team_name, p.partial_rank::BIGINT AS partial_rank
+FROM p JOIN t USING (snapshot_id)
+"""
+
+
 def latest_experiments(runs: DataFrame, n: int = 10) -> DataFrame:
     """The n newest runs per project (ids start with their time) with their code state."""
     w = Window.partitionBy("project").orderBy(F.col("experiment_id").desc())

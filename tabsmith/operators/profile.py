@@ -366,28 +366,62 @@ _CATEGORY_CODES = {
 }
 
 
-def character_profile(df: DataFrame) -> DataFrame:
-    """Per-character counts of each string column with Unicode category and script.
-
-    Characters are counted with a partially aggregated ``groupBy``; only the
-    distinct characters are then classified, with the JVM's own Unicode tables.
-    """
+def _character_counts(df: DataFrame) -> DataFrame:
+    """How often each character occurs in each string column, by partial aggregation."""
     flds = C.fields(df, C.is_string)
     long = C.long_values(df, flds, lambda n, dt: C.q(n))
     chars = long.where(F.col("value").isNotNull()).select(
         "column", F.explode(F.split(F.col("value"), "")).alias("char")
     ).where(F.col("char") != "")
-    freq = chars.groupBy("column", "char").agg(F.count(F.lit(1)).alias("freq"))
+    return chars.groupBy("column", "char").agg(F.count(F.lit(1)).alias("freq"))
+
+
+def _unicode_class(method: str) -> Column:
+    """What the JVM's own Unicode tables say of the character in the column ``__ch``."""
+    return F.expr(f"java_method({method}, ascii(__ch))")
+
+
+def _category() -> Column:
+    mapping = F.create_map(*[x for k, v in _CATEGORY_CODES.items() for x in (F.lit(str(k)), F.lit(v))])
+    return mapping[_unicode_class("'java.lang.Character', 'getType'")]
+
+
+def _script() -> Column:
+    raw = _unicode_class("'java.lang.Character$UnicodeScript', 'of'")
+    return F.regexp_replace(F.initcap(F.regexp_replace(F.lower(raw), "_", " ")), " ", "_")
+
+
+# Unicode block names that the rule for the JVM's constants, words in capitals, does not give
+_BLOCK_NAMES = {
+    "Greek": "Greek and Coptic",
+    "Combining Marks for Symbols": "Combining Diacritical Marks for Symbols",
+    "Cyrillic Supplementary": "Cyrillic Supplement",
+    "Latin 1 Supplement": "Latin-1 Supplement",
+    "Phags Pa": "Phags-pa",
+    "Nko": "NKo",
+    "Sutton Signwriting": "Sutton SignWriting",
+}
+
+
+def _block() -> Column:
+    """Basic Latin of BASIC_LATIN, Latin Extended-A of LATIN_EXTENDED_A; No_Block outside of all blocks."""
+    name = F.initcap(F.regexp_replace(F.lower(_unicode_class("'java.lang.Character$UnicodeBlock', 'of'")), "_", " "))
+    for pattern, spelled in ((r"\bCjk\b", "CJK"), (r"\bIpa\b", "IPA"), (r" And ", " and "), (r" For ", " for "), (r" Of ", " of "),
+                             (r"(?<!Extension|Linear) ([A-G])$", "-$1")):
+        name = F.regexp_replace(name, pattern, spelled)
+    special = F.create_map(*[F.lit(x) for pair in _BLOCK_NAMES.items() for x in pair])
+    return F.when(name.isNull() | (name == "Null"), "No_Block").otherwise(F.coalesce(special[name], name))
+
+
+def character_profile(df: DataFrame) -> DataFrame:
+    """Per-character counts of each string column with Unicode category and script.
+
+    Only the distinct characters are classified, with the JVM's own Unicode tables.
+    """
+    freq = _character_counts(df)
     tot = freq.groupBy("column").agg(F.sum("freq").alias("n_chars"), F.count(F.lit(1)).alias("n_distinct_chars"))
     distinct = freq.select("char").distinct().withColumn("__ch", F.col("char"))
-    mapping = F.create_map(*[x for k, v in _CATEGORY_CODES.items() for x in (F.lit(str(k)), F.lit(v))])
-    script_raw = F.expr("java_method('java.lang.Character$UnicodeScript', 'of', ascii(__ch))")
-    script = F.regexp_replace(F.initcap(F.regexp_replace(F.lower(script_raw), "_", " ")), " ", "_")
-    classified = distinct.select(
-        "char",
-        mapping[F.expr("java_method('java.lang.Character', 'getType', ascii(__ch))")].alias("category"),
-        script.alias("script"),
-    )
+    classified = distinct.select("char", _category().alias("category"), _script().alias("script"))
     return freq.join(classified, "char").join(tot, "column").select(
         "column",
         "char",
@@ -399,6 +433,19 @@ def character_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def character_rollup(df: DataFrame) -> DataFrame:
+    """Characters of each string column by Unicode category, script and block: all, and distinct ones.
+
+    Returns ``column``, ``kind`` (category, script or block), ``class``, ``n_chars`` and ``n_distinct``.
+    Each distinct character is classified once for each column, whatever the number of rows.
+    """
+    counts = _character_counts(df).withColumn("__ch", F.col("char"))
+    kinds = {"category": _category(), "script": _script(), "block": _block()}
+    each = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), name.alias("class")) for kind, name in kinds.items()]))
+    return counts.select("column", "freq", each.alias("c")).groupBy("column", "c.kind", "c.class").agg(
+        F.sum("freq").alias("n_chars"), F.count("*").alias("n_distinct"))
+
+
 def simple_lower(text: Column) -> Column:
     """Lower case by the one-to-one Unicode mapping.
 

@@ -50,6 +50,11 @@ def leaderboard_position_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.leaderboard_position(load(spark, data_dir, "board_rows"), USER)
 
 
+def user_positions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's place on every leaderboard snapshot, by whole name and by part of a name."""
+    return L.user_positions(load(spark, data_dir, "board_rows"))
+
+
 def latest_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.latest_experiments(load(spark, data_dir, "experiment_runs"))
 

@@ -28,6 +28,11 @@ def tree_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.tree_rows(_pages(spark, data_dir))
 
 
+def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All nodes of the pages' accessibility trees, numbered so that a subtree is a range."""
+    return X.tree_nodes(_pages(spark, data_dir))
+
+
 def tree_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.tree_entries(_pages(spark, data_dir))
 

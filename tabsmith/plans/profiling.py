@@ -8,10 +8,14 @@ stacked; their column names do not overlap.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsmith.operators import profile as P
+from tabsmith.operators.stored_profile import read_profiles, store_profiles
+from tabsmith.session import checkpoint_root
 from tabsmith.sources.tables import load
 
 TRAIN = "loan_train"
@@ -105,6 +109,30 @@ def text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.text_lengths(_train(spark, data_dir)).unionByName(P.text_lengths(load(spark, data_dir, "comp_pages")))
 
 
+def character_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kinds of characters in the text columns of stored pages and of the pump table."""
+    tables = [P.character_rollup(load(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*") for name in ("comp_pages", "pump_train")]
+    return tables[0].unionByName(tables[1])
+
+
+def incremental_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a mergeable profile for each project's predictions, and merge them into the whole table's."""
+    return run_incremental_profile(load(spark, data_dir, "predictions"), f"{checkpoint_root(spark)}/profiles-{uuid4().hex}")
+
+
+def run_incremental_profile(arrived: DataFrame, store: str, document: str | None = None) -> DataFrame:
+    """Profile newly arrived predictions by project, replace these projects' profiles in ``store`` and merge all.
+
+    Rows that were profiled before are not read again. The merged profile is also written to
+    ``document`` as JSON, if given.
+    """
+    store_profiles(arrived, "project", store)
+    merged = read_profiles(arrived.sparkSession, store, "project")
+    if document:
+        merged.write.mode("overwrite").json(document)
+    return merged
+
+
 def character_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Characters of the loan table's and the competition catalog's text columns."""
     return P.character_profile(_train(spark, data_dir)).unionByName(
