@@ -9,6 +9,8 @@ ids are numbered per project without funnelling a project into one task.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,6 +128,15 @@ def new_entries_from_runs(ledger: DataFrame, pred: DataFrame) -> DataFrame:
     )
 
 
+def submission_entry(ledger: DataFrame, project: str, filename: str, model_name: str, at: datetime, local_score: float | None = None) -> DataFrame:
+    """The ledger entry of one written file, its id following the project's last one."""
+    known = {"project": F.lit(project), "timestamp": F.lit(at.isoformat(timespec="microseconds")), "filename": F.lit(filename),
+             "model_name": F.lit(model_name), "local_cv_score": F.lit(local_score).cast("double"), "config": F.lit("{}")}
+    last = ledger.where(F.col("project") == project).agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("id"))
+    types = dict(ledger.dtypes)
+    return last.select(*[F.col("id") if c == "id" else known.get(c, F.lit(None)).cast(types[c]).alias(c) for c in LEDGER_COLUMNS])
+
+
 def append_submissions(ledger: DataFrame, pred: DataFrame) -> DataFrame:
     """The new entries for every test run (the ledger itself is appended by the job)."""
     return new_entries_from_runs(ledger, pred).select(

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabsmith.functions import columns as C
-from tabsmith.functions.ordering import with_position
+from tabsmith.functions.ordering import with_position, with_sorted_position
 from tabsmith.operators.metrics import dedupe_predictions
+from tabsmith.sources.files import stored_order
 
 CHECK_SCHEMA = "check string, passed boolean, violations bigint"
 
@@ -106,6 +107,15 @@ def check_ids(sub: DataFrame, sample: DataFrame) -> DataFrame:
     )
 
 
+def check_lines(written: DataFrame, sample: DataFrame) -> DataFrame:
+    """Lines of a written file (``line``, id, value) whose id isn't that of the sample's row stored at the same place."""
+    places = with_sorted_position(sample.select(F.col(sample.columns[0]).alias("_b"), *[
+        c.alias(name) for c, name in zip(stored_order(sample), ("_file", "_row"))]), [F.col("_file"), F.col("_row")], "line")
+    j = written.select("line", F.col(written.columns[1]).alias("_a")).join(places, "line", "full_outer")
+    v = F.count_if(~F.col("_a").eqNullSafe(F.col("_b"))).cast("bigint")
+    return j.agg(v.alias("violations")).select(F.lit("lines").alias("check"), (F.col("violations") == 0).alias("passed"), "violations")
+
+
 def validate_submission(sub: DataFrame, sample: DataFrame) -> DataFrame:
     """All checks, one row each."""
     return (

@@ -19,7 +19,7 @@ from tabsmith.operators import profile
 from tabsmith.operators import stacking as ST
 from tabsmith.operators import validate as V
 from tabsmith.sources import documents
-from tabsmith.sources.files import write_submission
+from tabsmith.sources.files import read_submission, write_submission
 from tabsmith.sources.tables import load
 
 LOAN_SPEC = MD.TaskSpec(target="loan_paid_back", id_column="id", problem_type="binary", metric="roc_auc")
@@ -142,8 +142,9 @@ def run_model_training(spark: SparkSession, data_dir: str, out_dir: str, experim
 
     Records the stage start, writes the fold assignment, cross-validates the
     model families on training folds only, writes the held-out leaderboard,
-    saves the refitted best model, writes the prediction file in sample id
-    order, validates it against the sample, and records the stage end
+    saves the refitted best model, writes the prediction file in the sample's
+    row order, reads it back and validates it against the sample line by line,
+    and records the stage end
     (with the error if any step fails).
     """
     with _model_stage(spark, out_dir, experiment_id, "loan-repayment-s5", at) as result:
@@ -156,8 +157,9 @@ def run_model_training(spark: SparkSession, data_dir: str, out_dir: str, experim
         spark.createDataFrame(board).write.mode("overwrite").json(f"{out_dir}/leaderboard")
         model.write().overwrite().save(f"{out_dir}/model")
         sub = MD.predict_proba(model, test, LOAN_SPEC, LOAN_SPEC.target)
-        path = write_submission(sub, out_dir, board[0]["model"], at, board[0]["score_val"])
-        V.raise_on_failure(V.validate_submission(sub, sample))
+        path = write_submission(sub, out_dir, board[0]["model"], at, board[0]["score_val"], sample)
+        written = read_submission(spark, path, "id bigint, loan_paid_back double")
+        V.raise_on_failure(V.validate_submission(written.drop("line"), sample).unionByName(V.check_lines(written, sample)))
         result |= {"leaderboard": board, "submission": path, "model": f"{out_dir}/model"}
     return result
 
@@ -230,8 +232,9 @@ def run_stacking(spark: SparkSession, data_dir: str, out_dir: str, experiment_id
         spark.createDataFrame(board, "rank bigint, model string, log_loss double, roc_auc double").write.mode("overwrite").json(
             f"{out_dir}/leaderboard")
         stack.save(f"{out_dir}/model")
+        sample = load(spark, data_dir, "loan_sample")
         found = stack.score_new(load(spark, data_dir, "loan_test")).select("id", F.col("prediction").alias(LOAN_SPEC.target))
         score = next(row["roc_auc"] for row in board if row["model"] == "stack")
-        path = write_submission(found, out_dir, "stack", at, score)
+        path = write_submission(found, out_dir, "stack", at, score, sample)
         result |= {"leaderboard": board, "submission": path, "model": f"{out_dir}/model"}
     return result
