@@ -10,7 +10,7 @@ BROADCAST_SOURCES = 50_000
 
 
 def mix_sources(
-    docs: DataFrame, weights: dict[str, float] | None = None, size: float = 1.0, power: float = 0.5, seed: int = 17
+    docs: DataFrame, weights: dict[str, float] | None = None, size: float = 1.0, power: float = 0.5, seed: int = 17, name: str = "copy"
 ) -> DataFrame:
     """Repeat or leave out documents so that each source gets its target share, in random order.
 
@@ -21,20 +21,20 @@ def mix_sources(
     that distribution at a hash of ``seed``, doc_id and text, so a rerun gives the same mix and
     exactly repeated rows share their count.
 
-    Takes doc_id, text, source and any other columns and returns them with ``copy``, 1 to k. A
-    null source is a source of its own, which ``weights`` cannot name. No rows give no rows.
+    Takes doc_id, text, source and any other columns and returns them with a column ``name``, 1 to k,
+    which replaces one that has the name already. A null source is a source of its own, which ``weights`` cannot name. No rows give no rows.
     """
     key = F.xxhash64(F.lit(seed), "doc_id", "text")
     rates = _rates(docs, weights, size, power)
     if len(rates.head(BROADCAST_SOURCES + 1)) <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
     chance = F.shiftrightunsigned(key, 11) / F.lit(float(1 << 53))
-    repeats = F.size(F.filter("mix_limits", lambda limit: limit <= chance))
+    repeats = F.size(F.filter(rates.mix_limits, lambda limit: limit <= chance))
     copies = docs.join(rates, docs.source.eqNullSafe(rates.mix_source)).select(
-        *(docs[f"`{c}`"] for c in docs.columns if c != "copy"), F.explode(F.sequence(F.lit(0), repeats)).alias("copy")
+        *(docs[f"`{c}`"] for c in docs.columns if c != name), F.explode(F.sequence(F.lit(0), repeats)).alias(name)
     )
-    order = F.xxhash64(F.lit(seed + 1), "doc_id", "text", "copy")
-    return copies.filter("copy > 0").repartition(order).sortWithinPartitions(order)
+    order = F.xxhash64(F.lit(seed + 1), "doc_id", "text", name)
+    return copies.filter(F.col(name) > 0).repartition(order).sortWithinPartitions(order)
 
 
 def _rates(docs: DataFrame, weights: dict[str, float] | None, size: float, power: float) -> DataFrame:

@@ -186,12 +186,13 @@ def pack(
                     offset += piece.length
                 sequence += 1
             names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
-            return pd.DataFrame(out, columns=names).astype({"doc_id": "Int64"})
+            # nulls beside them would turn large ids into doubles
+            return pd.DataFrame(out, columns=names).assign(doc_id=pd.array([row[0] for row in out], dtype="Int64"))
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 ids = encode(text or "") + end
-                pool.append(Piece(None if pd.isna(doc_id) else int(doc_id), 0, len(ids) // 4, ids, len(ids) // 4))
+                pool.append(Piece(None if doc_id is None else int(doc_id), 0, len(ids) // 4, ids, len(ids) // 4))
                 held += len(ids) // 4
                 if held >= POOL:
                     sequences, pool = balance(pool, capacity, linear, quadratic)
@@ -200,4 +201,4 @@ def pack(
         sequences, pool = balance(pool, capacity, linear, quadratic)
         yield rows(sequences + powers_of_two(pool))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(packed, PIECES)
+    return docs.select(F.col("doc_id").cast("long").cast("string"), "text").mapInPandas(packed, PIECES)

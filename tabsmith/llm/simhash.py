@@ -84,8 +84,10 @@ def keep_one_per_group(docs: DataFrame, max_bits: int = 2, width: int = 3) -> Da
     groups = near_duplicate_groups(docs, max_bits, width)
     chosen = groups.groupBy("group_key").agg(F.min(F.struct("doc_id", "text_hash")).alias("one")).select("one.*")
     key = docs.doc_id.eqNullSafe(chosen.doc_id) & (F.xxhash64(docs.text) == chosen.text_hash)
-    kept = docs.join(chosen, key, "left_semi").withColumn("text_hash_", F.xxhash64("text"))
-    return kept.dropDuplicates(["doc_id", "text_hash_"]).drop("text_hash_")
+    # longer than any other name
+    text_hash = "_".join([*docs.columns, "hash"])
+    kept = docs.join(chosen, key, "left_semi").withColumn(text_hash, F.xxhash64("text"))
+    return kept.dropDuplicates(["doc_id", text_hash]).drop(text_hash)
 
 
 def close_fingerprints(prints: DataFrame, max_bits: int, crowd: int = CROWD) -> DataFrame:

@@ -138,7 +138,7 @@ class Corpus(NamedTuple):
 
 
 def suspicious_words(corpus: Corpus, least: int = 4, share: float = 0.97) -> np.ndarray:
-    """Which words begin in a way that toxic texts' sentences show far more often than others'.
+    """Which words are, or begin in a way, that toxic texts' sentences show far more often than others'.
 
     A sentence's label is its text's, and most sentences of a toxic text are harmless; what sets
     the harmful ones apart is a word that clean texts lack. A beginning counts once for each
@@ -148,9 +148,10 @@ def suspicious_words(corpus: Corpus, least: int = 4, share: float = 0.97) -> np.
     at = np.flatnonzero(numbers >= 0)
     around, label = (numbers[at - 1] + 1 << 31) + numbers[at + 1] + 1, corpus.labels[at]
     odds = (1 + (label == 0).sum()) / (1 + (label == 1).sum())
-    for size in range(4, 9):
+    # beginnings of several lengths, and whole words of any
+    for size in (*range(4, 9), None):
         known: dict[str, int] = {}
-        beginning = np.array([known.setdefault(w[:size], len(known)) if len(w) >= size else -1 for w in corpus.words], dtype=int)
+        beginning = np.array([known.setdefault(w[:size], len(known)) if len(w) >= (size or 0) else -1 for w in corpus.words], dtype=int)
         counts = []
         for side in (0, 1):
             rows = (label == side) & (beginning[numbers[at]] >= 0)
@@ -233,9 +234,11 @@ def _calibrate(evidence: np.ndarray, label: np.ndarray, pull: float = 0.1, steps
 def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = 5000) -> ToxicityModel:
     """Fit on labelled documents; of more than ``most``, those with the smallest id hashes.
 
-    Only that sample is brought to the driver. Null texts and labels are left out.
+    Only that sample is brought to the driver. Null texts and labels are left out, as are labels of
+    documents that ``docs`` lacks.
     """
-    marked = labels.filter("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    present = docs.filter("text is not null").select("doc_id")
+    marked = labels.join(present, "doc_id", "left_semi").filter("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     rows = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(sample), "doc_id").select("text", "toxic")
     frame = rows.distinct().toPandas().sort_values(["text", "toxic"])
