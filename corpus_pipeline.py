@@ -18,8 +18,8 @@ from tabsmith.llm.simhash import keep_one_per_group
 from tabsmith.llm.toxicity import score_toxicity, train_toxicity
 from tabsmith.session import checkpoint_root
 
-#: Column for a stage's scores while it filters; no document table has it.
-SCORE = "corpus_pipeline_score"
+#: Columns for a stage's scores and copy numbers while it works; no document table has them.
+SCORE, COPY = "corpus_pipeline_score", "corpus_pipeline_copy"
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,29 +27,44 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are more likely harmless than toxic."""
+    """Documents that are more likely harmless than toxic.
+
+    Null and empty texts are harmless; repeated rows share their score and stay or go together.
+    """
     scored = score_toxicity(docs, train_toxicity(docs, _labels(spark, data_dir)), SCORE)
     return scored.filter(f"{SCORE} < 0.5").select(*docs.columns)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are at least as likely good as poor."""
+    """Documents that are at least as likely good as poor; a tie stays.
+
+    Null and empty texts are scored like any other; repeated rows stay or go together.
+    """
     scored = score_quality(docs, train_quality(docs, _labels(spark, data_dir)), SCORE)
     return scored.filter(f"{SCORE} >= 0.5").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates, the one with the smallest doc_id.
+
+    Null and empty texts are one group. Of repeated rows one stays.
+    """
     return keep_one_per_group(docs, MAX_BITS, SHINGLE)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents repeated or left out to raise small sources, in random order."""
-    return mix_sources(docs).select(*docs.columns)
+    """Documents repeated or left out to raise small sources, in random order.
+
+    Documents without source are a source of their own; their texts may be null or empty.
+    """
+    return mix_sources(docs, name=COPY).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of documents with their tokens and their places in training sequences."""
+    """Pieces of documents with their tokens and their places in training sequences.
+
+    A null or empty text is its end token alone; each repeated row is packed.
+    """
     return pack(docs, tokenizer_file("byte_bpe_50k.json"), SEQUENCE)
 
 
