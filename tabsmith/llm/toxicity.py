@@ -148,10 +148,11 @@ def suspicious_words(corpus: Corpus, least: int = 4, share: float = 0.97) -> np.
     at = np.flatnonzero(numbers >= 0)
     around, label = (numbers[at - 1] + 1 << 31) + numbers[at + 1] + 1, corpus.labels[at]
     odds = (1 + (label == 0).sum()) / (1 + (label == 1).sum())
-    # beginnings of several lengths, and whole words of any
-    for size in (*range(4, 9), None):
+    # beginnings of several lengths, and whole words that are shorter
+    cuts = [lambda w, size=size: w[:size] if len(w) >= size else None for size in range(4, 9)]
+    for cut in [*cuts, lambda w: w if len(w) < 4 else None]:
         known: dict[str, int] = {}
-        beginning = np.array([known.setdefault(w[:size], len(known)) if len(w) >= (size or 0) else -1 for w in corpus.words], dtype=int)
+        beginning = np.array([-1 if (part := cut(w)) is None else known.setdefault(part, len(known)) for w in corpus.words], dtype=int)
         counts = []
         for side in (0, 1):
             rows = (label == side) & (beginning[numbers[at]] >= 0)
