@@ -96,3 +96,12 @@ def test_a_rows_own_target_never_reaches_its_codes(spark):
     assert math.isclose(before["test", 101].encoded, (sum(same) + 2 * mean) / (len(same) + 2))
     assert before["test", 102].n_same == 0 and math.isclose(before["test", 102].encoded, mean)
     assert all(r.encoded is None and r.n_same == 0 for r in codes(train.limit(0)).values())
+
+
+def test_tasks_that_cannot_be_trained_or_joined_are_refused(spark):
+    rows = spark.range(3).withColumn("y", F.col("id"))
+    with pytest.raises(ValueError, match="several classes"):
+        MD.fit_auto(rows, MD.TaskSpec("y", problem_type="multiclass"))
+    with pytest.raises(ValueError, match="lacks the id column"):
+        MD.feature_frame(rows.drop("id"), MD.TaskSpec("y"))
+    assert MD.feature_frame(rows, MD.TaskSpec("y", ignored=("id", "y"))).columns == ["id", "y"]
