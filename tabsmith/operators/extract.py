@@ -105,10 +105,11 @@ _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "children")
+    __slots__ = ("tag", "parent", "children", "in_tbody")
 
     def __init__(self, tag, parent):
         self.tag, self.parent, self.children = tag, parent, []
+        self.in_tbody = parent is not None and (parent.in_tbody or parent.tag == "tbody")
 
 
 class _TreeBuilder(HTMLParser):
@@ -126,7 +127,7 @@ class _TreeBuilder(HTMLParser):
     def handle_starttag(self, tag, attrs):
         ended, around = _ENDS.get(tag, ((), ()))
         n = self.cur
-        while n.parent is not None and n.tag not in around:
+        while ended and n.parent is not None and n.tag not in around:
             if n.tag in ended:
                 self.cur = n.parent
             n = n.parent
@@ -156,7 +157,13 @@ def _parse(doc: str) -> _Node:
     return b.root
 
 
-def _text(node, out: list) -> None:
+def _norm(s: str) -> str:
+    return " ".join(s.split())
+
+
+def node_text(node) -> str:
+    """The text an element shows, white space as one space."""
+    out: list = []
     left = list(reversed(node.children))
     while left:
         ch = left.pop()
@@ -165,82 +172,86 @@ def _text(node, out: list) -> None:
         elif ch.tag not in _SKIP:
             around = [" "] if ch.tag in _BLOCK else []
             left += [*around, *reversed(ch.children), *around]
-
-
-def _norm(s: str) -> str:
-    return " ".join(s.split())
-
-
-def node_text(node) -> str:
-    out: list = []
-    _text(node, out)
     return _norm("".join(out))
 
 
-def _elements(node):
-    left = list(reversed(node.children))
+def _text_spans(root: _Node) -> tuple[str, dict[_Node, tuple[int, int]]]:
+    """The shown text of a document, white space as one space, and where each element's part of it lies.
+
+    Elements come in document order. One walk serves all of them, however deeply they are nested.
+    """
+    text, size, gap, spans = [], 0, False, {}
+    left = [(root, False)]
     while left:
-        ch = left.pop()
-        if not isinstance(ch, str):
-            yield ch
-            if ch.tag not in _SKIP:
-                left.extend(reversed(ch.children))
+        node, ended = left.pop()
+        if isinstance(node, str):
+            words = _norm(node)
+            gap = gap or node[:1].isspace()
+            if words:
+                words = f" {words}" if gap and size else words
+                text.append(words)
+                size += len(words)
+                gap = node[-1].isspace()
+        elif ended:
+            spans[node] = (spans[node][0], size)
+            gap = gap or node.tag in _BLOCK
+        elif node.tag not in _SKIP:
+            gap = gap or node.tag in _BLOCK
+            spans[node] = (size, size)
+            left.append((node, True))
+            left.extend((child, False) for child in reversed(node.children))
+    return "".join(text), spans
 
 
 def tbody_rows(doc: str, max_rows: int) -> list[str]:
     """Texts of tr elements inside a tbody, empty ones skipped, first ``max_rows``."""
+    text, spans = _text_spans(_parse(doc))
     rows: list[str] = []
-    for el in _elements(_parse(doc)):
-        if el.tag != "tr":
+    for el in spans:
+        if el.tag != "tr" or not el.in_tbody:
             continue
-        p = el.parent
-        while p is not None and p.tag != "tbody":
-            p = p.parent
-        if p is None:
-            continue
-        cells = [node_text(c) for c in el.children if not isinstance(c, str) and c.tag in ("td", "th")]
-        text = _norm(" ".join(c for c in cells if c))
-        if text:
-            rows.append(text)
+        cells = [text[slice(*spans[c])].strip() for c in el.children if not isinstance(c, str) and c.tag in ("td", "th")]
+        row = " ".join(c for c in cells if c)
+        if row:
+            rows.append(row)
             if len(rows) >= max_rows:
                 break
     return rows
 
 
+def _section_around(node: _Node) -> _Node | None:
+    while node is not None and node.tag != "section":
+        node = node.parent
+    return node
+
+
+def _until_next_heading(heading: _Node) -> list[str]:
+    """Texts of the elements that follow a heading beside it."""
+    beside = heading.parent.children
+    texts = []
+    for el in beside[beside.index(heading) + 1:]:
+        if isinstance(el, str):
+            continue
+        if el.tag in _HEADINGS:
+            break
+        texts.append(node_text(el))
+    return [t for t in texts if t]
+
+
 def evaluation_text(doc: str, heading: str = "evaluation") -> str:
     """Text of the section under the heading named ``heading``; '' when there is none."""
-    root = _parse(doc)
-    els = list(_elements(root))
-    for h in els:
-        if h.tag in _HEADINGS and node_text(h).lower() == heading:
-            p = h.parent
-            while p is not None and p.tag != "section":
-                p = p.parent
-            if p is not None:
-                t = node_text(p)
-                if t:
-                    return t
-            sib = h.parent.children if h.parent is not None else []
-            parts, after = [], False
-            for ch in sib:
-                if ch is h:
-                    after = True
-                    continue
-                if not after or isinstance(ch, str):
-                    continue
-                if ch.tag in _HEADINGS:
-                    break
-                t = node_text(ch)
-                if t:
-                    parts.append(t)
-            if parts:
-                return "\n\n".join(parts)
-            break
-    for el in els:
-        if el.tag in ("section", "article", "div"):
-            t = node_text(el)
-            if t.lower().startswith(heading):
-                return t
+    text, spans = _text_spans(_parse(doc))
+    text_of = lambda el: text[slice(*spans[el])].strip()
+    found = next((el for el in spans if el.tag in _HEADINGS and text_of(el).lower() == heading), None)
+    if found is not None:
+        section = _section_around(found.parent)
+        under = (text_of(section) if section is not None else "") or "\n\n".join(_until_next_heading(found))
+        if under:
+            return under
+    for el, (start, end) in spans.items():
+        # at most one space comes before an element's own text
+        if el.tag in ("section", "article", "div") and text[start:min(end, start + len(heading) + 1)].lstrip().lower().startswith(heading):
+            return text_of(el)
     return ""
 
 
@@ -378,17 +389,14 @@ def pick_page_record(pages: DataFrame, ledger: DataFrame) -> DataFrame:
             .withColumn("_prio", F.lit(3)).withColumn("source", F.lit("split_page_records"))
         )
     )
-    best_src = recs.groupBy("page_id").agg(F.min("_prio").alias("_prio"))
-    recs = recs.join(best_src, ["page_id", "_prio"]).join(p.select("page_id", "wanted"), "page_id")
     hit = F.col("text").contains(F.col("wanted"))
-    chosen = recs.groupBy("page_id").agg(
-        F.first("wanted").alias("wanted"),
-        F.first("source").alias("source"),
-        F.min_by(F.struct("pos", "text", hit.alias("hit")), F.struct((~hit).alias("nh"), F.col("pos"))).alias("c"),
-    )
+    # the first source that has records for the page, there the first record naming the file, else the first
+    chosen = recs.join(p.select("page_id", "wanted"), "page_id").groupBy("page_id").agg(
+        F.min_by(F.struct("wanted", "source", "pos", "text", hit.alias("hit")),
+                 F.struct("_prio", (~hit).alias("other"), "pos")).alias("c"))
     scores = parse_scores(F.col("c.text"))
     return chosen.select(
-        "page_id", "wanted", "source", F.col("c.pos").alias("pos"),
+        "page_id", "c.wanted", "c.source", "c.pos",
         F.when(F.col("c.hit"), "filename").otherwise("first").alias("match_type"),
         F.col("c.text").alias("text"), scores[0], scores[1],
     )

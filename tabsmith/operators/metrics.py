@@ -4,15 +4,16 @@ All metrics read the same cleaned held-out rows: split 'oof', one copy of
 re-delivered rows, no NULL or NaN predictions. Per-run sums come from one
 partially aggregated ``groupBy``, so a run holding a third of all rows is
 combined map-side. ROC AUC needs an order of the scores within each run;
-it is computed over score buckets so that no run is sorted in one task.
+the scores are cut into ranges so that no run is sorted in one task. Reports
+of several metrics take them all, by run and by fold, from one such pass.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabsmith.session import checkpoint_root
 
 EPS = 1e-15
 
@@ -32,16 +33,6 @@ def held_out(pred: DataFrame) -> DataFrame:
     )
 
 
-def held_out_table(pred: DataFrame) -> DataFrame:
-    """``held_out`` kept by the executors (memory, then local disk) for metrics that read it several times.
-
-    Each reader would otherwise repeat the de-duplicating shuffle over every
-    column (filters pushed below it make the copies differ, so Spark cannot
-    reuse one exchange). A lost executor's blocks are rebuilt from lineage.
-    """
-    return held_out(pred).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def _is01(c: Column) -> Column:
     return c.isin(0.0, 1.0)
 
@@ -82,48 +73,103 @@ def _bucket(score: Column, bounds: Column, n_buckets: int) -> Column:
     return coarse * step + F.size(F.filter(F.slice(bounds, coarse * step + 1, step), lambda q: q <= score))
 
 
-def roc_auc_by(rows: DataFrame, keys: list[str], n_buckets: int = 1024, exact: bool = True) -> DataFrame:
-    """ROC AUC per group over rows whose label is 0 or 1, ties counting half.
+def _score_ranges(scores: DataFrame, levels: list[list[str]], sums: list[Column] = ()) -> DataFrame:
+    """Sums over each range of scores, for groups within groups: a few rows from which every AUC follows.
+
+    ``scores`` has one row or more for each group and score ``s``, with its counts ``n_pos`` and ``n_neg``;
+    each list of ``levels`` adds columns to the one before. The rows are cut into ranges of (first level,
+    score), so a group holding most rows is ordered by many tasks. For level i, ``_up{i}`` counts the pairs
+    within the range whose negative scores at most as high as the positive, ``_down{i}`` those whose
+    positive scores at most as high as the negative. The result is checkpointed: its ranges are read more
+    than once, and another run of the plan may cut them elsewhere.
+    """
+    checkpoint_root(scores.sparkSession)
+    cut = scores.repartitionByRange(*levels[0], "s").withColumn("_range", F.spark_partition_id())
+    pairs = []
+    for i, keys in enumerate(levels):
+        # ordered without a frame: rows of equal score are counted for each other
+        so_far = Window.partitionBy("_range", *keys).orderBy("s")
+        cut = cut.withColumns({f"_up{i}": F.col("n_pos").cast("double") * F.sum("n_neg").over(so_far),
+                               f"_down{i}": F.col("n_neg").cast("double") * F.sum("n_pos").over(so_far)})
+        pairs += [F.sum(f"_up{i}").alias(f"_up{i}"), F.sum(f"_down{i}").alias(f"_down{i}")]
+    return cut.groupBy("_range", *levels[-1]).agg(
+        *sums, *pairs, F.sum("n_pos").alias("n_pos"), F.sum("n_neg").alias("n_neg")).checkpoint()
+
+
+def _merge_ranges(ranges: DataFrame, level: int, keys: list[str], sums: list[Column] = ()) -> DataFrame:
+    """One row for each group of a level: ``sums``, label counts and ``roc_auc`` (NULL unless both labels occur).
+
+    Pairs of equal score are in both counts, so half the difference of the two, added to half of all pairs,
+    counts them half.
+    """
+    earlier = Window.partitionBy(*keys).orderBy("_range").rangeBetween(Window.unboundedPreceding, -1)
+    before = lambda c: F.coalesce(F.sum(c).over(earlier), F.lit(0))
+    up = F.col(f"_up{level}") + F.col("n_pos").cast("double") * F.col("_neg_before")
+    down = F.col(f"_down{level}") + F.col("n_neg").cast("double") * F.col("_pos_before")
+    merged = ranges.withColumns({"_neg_before": before("n_neg"), "_pos_before": before("n_pos")}).groupBy(*keys).agg(
+        *sums, F.sum(up - down).alias("_lead"), F.sum("n_pos").alias("n_pos"), F.sum("n_neg").alias("n_neg"))
+    all_pairs = F.col("n_pos").cast("double") * F.col("n_neg")
+    return merged.withColumn("roc_auc", F.when(all_pairs > 0, (F.col("_lead") + all_pairs) / (2 * all_pairs))).drop("_lead")
+
+
+def _label_counts() -> list[Column]:
+    return [F.count_if(F.col("label") == 1.0).alias("n_pos"), F.count_if(F.col("label") == 0.0).alias("n_neg")]
 
-    Scores are cut at the group's own quantiles into up to ``n_buckets``
-    ranges, so however they are spread no range holds many distinct scores. A
-    bucket is a monotone function of the score, so equal scores share a bucket and
-    bucket order is score order. Negatives below each positive are the
-    negatives of earlier buckets (a window over one row per bucket) plus the
-    earlier negatives of its own bucket (a window over the distinct scores of
-    that bucket). With ``exact=False`` only whole buckets are compared, pairs
-    inside one bucket counting half.
+
+def roc_auc_by(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """ROC AUC per group over rows whose label is 0 or 1, ties counting half; NULL unless both labels occur."""
+    scores = rows.where(_is01(F.col("label"))).groupBy(*keys, F.col("prediction").alias("s")).agg(*_label_counts())
+    return _merge_ranges(_score_ranges(scores, [keys]), 0, keys).select(*keys, "roc_auc")
+
+
+def binned_auc_by(rows: DataFrame, keys: list[str], n_buckets: int) -> DataFrame:
+    """ROC AUC per group from up to ``n_buckets`` score ranges; pairs inside one range count half.
+
+    Scores are cut at the group's own quantiles, so however they are spread no range holds many distinct scores.
     """
     r = rows.where(_is01(F.col("label"))).select(*keys, "label", F.col("prediction").alias("s"))
     shares = [i / n_buckets for i in range(1, n_buckets)]
     bounds = r.groupBy(*keys).agg(F.percentile_approx("s", shares, 10 * n_buckets).alias("_q"))
-    b = r.join(bounds, keys).withColumn("_b", _bucket(F.col("s"), F.col("_q"), n_buckets))
-    pos = F.when(F.col("label") == 1.0, 1).otherwise(0)
-    neg = F.when(F.col("label") == 0.0, 1).otherwise(0)
-    if exact:
-        # equal scores are combined map-side first, so a run repeating one score stays small
-        per = b.groupBy(*keys, "_b", "s").agg(F.sum(pos).alias("_p"), F.sum(neg).alias("_n"))
-        w_in = Window.partitionBy(*keys, "_b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-        per = per.withColumn("_nin", F.coalesce(F.sum("_n").over(w_in), F.lit(0)))
-        # same partitioning as the window: the bucket totals need no further shuffle
-        inner = per.groupBy(*keys, "_b").agg(
-            F.sum(F.col("_p") * (F.col("_nin") + 0.5 * F.col("_n"))).alias("_in"),
-            F.sum("_p").alias("_bp"), F.sum("_n").alias("_bn"),
-        )
-    else:
-        inner = b.groupBy(*keys, "_b").agg(F.sum(pos).alias("_bp"), F.sum(neg).alias("_bn")).withColumn(
-            "_in", 0.5 * F.col("_bp") * F.col("_bn")
-        )
+    bins = r.join(bounds, keys).groupBy(*keys, _bucket(F.col("s"), F.col("_q"), n_buckets).alias("_b")).agg(*_label_counts())
     # one row per bucket: negatives in earlier buckets
-    w_b = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    inner = inner.withColumn("_nbefore", F.coalesce(F.sum("_bn").over(w_b), F.lit(0)))
-    a = inner.groupBy(*keys).agg(
-        F.sum(F.col("_in") + F.col("_bp") * F.col("_nbefore")).alias("_num"), F.sum("_bp").alias("_P"),
-        F.sum("_bn").alias("_N"),
-    )
-    return a.select(
-        *keys, F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_num") / (F.col("_P") * F.col("_N"))).alias("roc_auc")
-    )
+    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    lower = F.coalesce(F.sum("n_neg").over(earlier), F.lit(0)) + 0.5 * F.col("n_neg")
+    sums = bins.withColumn("_won", F.col("n_pos") * lower).groupBy(*keys).agg(
+        F.sum("_won").alias("_won"), F.sum("n_pos").alias("_p"), F.sum("n_neg").alias("_n"))
+    return sums.select(*keys, F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_won") / (F.col("_p") * F.col("_n"))).alias("roc_auc"))
+
+
+_ADDED = ["n", "sse", "sae", "hits01", "hits_multi", "ll_sum", "tp", "fp", "fn"]
+
+
+def _merged_sums() -> list[Column]:
+    return [F.first("project").alias("project"), F.first("model_name").alias("model_name"), F.bool_and("all01").alias("all01"),
+            F.bool_and("whole").alias("whole"), *(F.sum(c).alias(c) for c in _ADDED)]
+
+
+class RunScores:
+    """Every held-out run's error sums and ROC AUC, by run and by fold, from one pass over the predictions."""
+
+    def __init__(self, pred: DataFrame):
+        y, s = F.col("label"), F.col("prediction")
+        scores = held_out(pred).groupBy("run_id", "fold", "project", "model_name", s.alias("s")).agg(
+            *_label_counts(), F.count("*").alias("n"), F.bool_and(y == F.floor(y)).alias("whole"),
+            F.sum(F.pow(y - s, 2)).alias("sse"), F.sum(F.abs(y - s)).alias("sae"), F.count_if(y == s).alias("hits_multi"))
+        high, pos, neg = F.col("s") >= 0.5, F.col("n_pos"), F.col("n") - F.col("n_pos")
+        clipped = F.least(F.greatest("s", F.lit(EPS)), F.lit(1 - EPS))
+        scores = scores.withColumns({
+            "all01": F.col("n") == F.col("n_pos") + F.col("n_neg"), "hits01": F.when(high, pos).otherwise(neg),
+            "ll_sum": -pos * F.log(clipped) - neg * F.log(1 - clipped), "tp": F.when(high, pos).otherwise(0),
+            "fp": F.when(high, F.col("n_neg")).otherwise(0), "fn": F.when(high, 0).otherwise(pos)})
+        self._ranges = _score_ranges(scores, [["run_id"], ["run_id", "fold"]], _merged_sums())
+
+    def by_run(self) -> DataFrame:
+        """One row per run, with its number of ``folds``."""
+        return _merge_ranges(self._ranges, 0, ["run_id"], [*_merged_sums(), F.count_distinct("fold").alias("folds")])
+
+    def by_fold(self) -> DataFrame:
+        """One row per run and fold; rows without a fold belong to none."""
+        return _merge_ranges(self._ranges.where(F.col("fold").isNotNull()), 1, ["run_id", "fold"], _merged_sums())
 
 
 def _scored(pred: DataFrame, keys: list[str] = ("run_id",)) -> DataFrame:
@@ -132,19 +178,15 @@ def _scored(pred: DataFrame, keys: list[str] = ("run_id",)) -> DataFrame:
 
 def roc_auc(pred: DataFrame) -> DataFrame:
     """AUC of each binary run with both labels present."""
-    rows = held_out_table(pred)
-    s = run_sums(rows, ["run_id"]).where(_binary(None) & (F.col("n_pos") > 0) & (F.col("n_neg") > 0))
-    auc = roc_auc_by(rows, ["run_id"])
-    return s.join(auc, "run_id").select(
-        "run_id", F.col("n").cast("bigint").alias("n"), F.col("n_pos").cast("bigint").alias("n_pos"), "roc_auc"
-    )
+    s = RunScores(pred).by_run().where(_binary(None) & F.col("roc_auc").isNotNull())
+    return s.select("run_id", F.col("n").cast("bigint").alias("n"), F.col("n_pos").cast("bigint").alias("n_pos"), "roc_auc")
 
 
 def approx_roc_auc(pred: DataFrame, n_buckets: int = 1024) -> DataFrame:
     """AUC from binned scores: one row per (run, bucket) is all that is sorted."""
-    rows = held_out_table(pred)
+    rows = held_out(pred)
     s = run_sums(rows, ["run_id"]).where(_binary(None) & (F.col("n_pos") > 0) & (F.col("n_neg") > 0))
-    auc = roc_auc_by(rows, ["run_id"], n_buckets=n_buckets, exact=False)
+    auc = binned_auc_by(rows, ["run_id"], n_buckets)
     return s.join(auc, "run_id").select("run_id", F.col("n").cast("bigint").alias("n"), "roc_auc")
 
 
@@ -199,27 +241,21 @@ def precision_recall_f1(pred: DataFrame) -> DataFrame:
     )
 
 
-def run_metrics(pred: DataFrame, rows: DataFrame | None = None) -> DataFrame:
-    """Every metric per held-out run, NULL where it does not apply.
+def run_metrics(pred: DataFrame) -> DataFrame:
+    """Every metric per held-out run, NULL where it does not apply."""
+    return _metrics_of(RunScores(pred).by_run())
 
-    ``rows`` are the cleaned held-out rows when the caller already has them.
-    """
-    rows = held_out_table(pred) if rows is None else rows
-    s = run_sums(rows, ["run_id"])
-    folds = rows.groupBy("run_id", "fold").count().groupBy("run_id").agg(
-        F.count(F.col("fold")).alias("folds")
-    )
-    auc = roc_auc_by(rows, ["run_id"])
+
+def _metrics_of(s: DataFrame) -> DataFrame:
     binary = _binary(None)
-    both = binary & (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
     prec, rec, f1 = _prf()
-    return s.join(folds, "run_id", "left").join(auc, "run_id", "left").select(
+    return s.select(
         "run_id", "project", "model_name",
         F.col("n").cast("bigint").alias("n"),
-        F.coalesce(F.col("folds"), F.lit(0)).cast("bigint").alias("folds"),
+        F.col("folds").cast("bigint").alias("folds"),
         F.sqrt(F.col("sse") / F.col("n")).alias("rmse"),
         (F.col("sae") / F.col("n")).alias("mae"),
-        F.when(both, F.col("roc_auc")).alias("roc_auc"),
+        F.when(binary, F.col("roc_auc")).alias("roc_auc"),
         _accuracy_expr().alias("accuracy"),
         F.when(binary, F.col("ll_sum") / F.col("n")).alias("log_loss"),
         F.when(binary, F.col("sse") / F.col("n")).alias("brier"),
@@ -240,24 +276,24 @@ def cv_scoring(pred: DataFrame) -> DataFrame:
     )
 
 
-def fold_scores(pred: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+def fold_scores(pred: DataFrame) -> DataFrame:
     """RMSE and AUC of every run within each fold; rows without a fold belong to none."""
-    rows = (held_out_table(pred) if rows is None else rows).where(F.col("fold").isNotNull())
-    s = run_sums(rows, ["run_id", "fold"])
-    auc = roc_auc_by(rows, ["run_id", "fold"])
-    both = _binary(None) & (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
-    return s.join(auc, ["run_id", "fold"], "left").select(
+    return _fold_metrics(RunScores(pred).by_fold())
+
+
+def _fold_metrics(s: DataFrame) -> DataFrame:
+    return s.select(
         "run_id", "fold", F.col("n").cast("bigint").alias("n"),
         F.sqrt(F.col("sse") / F.col("n")).alias("rmse"),
-        F.when(both, F.col("roc_auc")).alias("roc_auc"),
+        F.when(_binary(None), F.col("roc_auc")).alias("roc_auc"),
     )
 
 
 def model_leaderboard(pred: DataFrame, n: int = 10) -> DataFrame:
     """Top runs per project by held-out score (AUC, else -RMSE), with the spread over folds."""
-    rows = held_out_table(pred)
-    m = run_metrics(pred, rows)
-    f = fold_scores(pred, rows)
+    scores = RunScores(pred)
+    m = _metrics_of(scores.by_run())
+    f = _fold_metrics(scores.by_fold())
     run_kind = m.select("run_id", "project", "model_name", "n", F.col("roc_auc").isNotNull().alias("_auc"),
                         F.coalesce(F.col("roc_auc"), -F.col("rmse")).alias("score_val"))
     fs = f.join(run_kind.select("run_id", "_auc"), "run_id").select(

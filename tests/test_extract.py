@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 
 from tabsmith.operators import extract as X
 
@@ -82,3 +83,32 @@ def test_unclosed_rows_come_out_separately_and_deep_pages_are_read():
     assert evaluation_text("<section><h2>Evaluation</h2>" + "<li>x" * 10_000) .startswith("Evaluation x")
     assert evaluation_text("<div>" * 10_000 + "text") == ""
     assert row_texts('{"children": [' * 50_000 + "]}" * 50_000, 10) == []
+
+
+def test_deeply_nested_pages_take_linear_time():
+    deep = 10_000
+    nested = "<div> x" * deep + "<div>Evaluation by <b>AU</b>C</div>" + "</div>" * deep
+    tables = "<table><tr><td>" * deep + "<table><tbody><tr><td>a</td><td> b </td></tr></table>"
+    start = time.perf_counter()
+    assert X.evaluation_text(nested) == "Evaluation by AUC"
+    assert X.tbody_rows(tables, 10) == ["a b"]
+    assert time.perf_counter() - start < 2
+
+
+def test_section_text_by_heading_sibling_and_start():
+    assert X.evaluation_text("<section><h2> Evaluation </h2><p>By  AUC.<br>Daily</p></section>") == "Evaluation By AUC. Daily"
+    assert X.evaluation_text("<div><h2>Evaluation</h2>loose<p>one</p><p> </p><p>two</p><h3>Next</h3><p>no</p></div>") == "one\n\ntwo"
+    assert X.evaluation_text("<div>First<article> evaluation: MAE</article></div>") == "evaluation: MAE"
+    assert X.evaluation_text("<p>Evaluation</p>") == "" == X.evaluation_text("")
+
+
+def test_picked_record_names_the_latest_file_or_comes_first(spark):
+    # made-up pages: rows in the HTML, only in the tree, only in the text, and none at all
+    html = "<table><tbody><tr><td>old.csv</td><td>0.1</td></tr><tr><td>new.csv</td><td>0.9</td></tr></tbody></table>"
+    tree = json.dumps({"role": "row", "name": "", "children": [{"role": "cell", "name": "other.csv 0.4"}]})
+    text = "submission-1.csv 0.5"
+    pages = spark.createDataFrame([(1, "a", html, tree, text), (2, "a", None, tree, text), (3, "a", "", None, text), (4, "a", None, None, ""),
+                                   (5, "unknown", html, tree, text)], "page_id long, project string, html string, tree string, body_text string")
+    ledger = spark.createDataFrame([("a", 1, "old.csv"), ("a", 2, "new.csv")], "project string, id long, filename string")
+    got = {r["page_id"]: (r["source"], r["pos"], r["match_type"], r["public_score"]) for r in X.pick_page_record(pages, ledger).collect()}
+    assert got == {1: ("html_table_rows", 2, "filename", 0.9), 2: ("tree_rows", 1, "first", 0.4), 3: ("split_page_records", 1, "first", 0.5)}
