@@ -1,27 +1,29 @@
 """Exact quantiles by linear interpolation, without sorting any column in one task.
 
 A quantile at position q * (c - 1) needs the order statistics at the two
-neighbouring ranks. Each column is cut into key ranges from approximate
-quantiles (a sketch, merged across tasks); the range sizes give the range
-and local rank holding every wanted order statistic; only those ranges are
-then counted by distinct value, so a range full of one repeated value is
-collapsed map-side. What reaches the driver is bounded: one count per range
-and one value per wanted rank.
+neighbouring ranks. Sketches, merged across tasks, give a value a little below
+and one a little above each wanted quantile; these cut each column into a few
+ranges. The range sizes tell which range holds every wanted order statistic,
+and only the values of those ranges are counted and ordered, by all tasks
+together. Should a sketch be off, another range holds the statistic and the
+result stays exact. What reaches the driver is bounded by the number of
+columns and wanted quantiles: one count per range and one value per wanted rank.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabsmith.functions.ordering import default_buckets, with_buckets
+from tabsmith.functions.ordering import bucket_of, with_running_sums
 
+#: Share of a column's values by which the ranges reach beyond a wanted quantile, and the sketches' accuracy.
+MARGIN, ACCURACY = 0.003, 1000
 
-def exact_quantiles(
-    df: DataFrame, cols: list[tuple[str, Column]], probs: dict[str, float], n_buckets: int | None = None
-) -> DataFrame:
+
+def exact_quantiles(df: DataFrame, cols: list[tuple[str, Column]], probs: dict[str, float]) -> DataFrame:
     """One row per column: ``column`` and one DOUBLE per entry of ``probs``.
 
     ``cols`` pairs an output name with a DOUBLE expression; NULL values are
@@ -31,12 +33,10 @@ def exact_quantiles(
     schema = "column string, " + ", ".join(f"`{k}` double" for k in probs)
     if not cols:
         return spark.createDataFrame([], schema)
-    nb = n_buckets or max(16, 4 * default_buckets(df))
     wide = df.select(*[e.alias(f"_v{i}") for i, (_, e) in enumerate(cols)])
-    bprobs = [i / nb for i in range(1, nb)]
-    raw = wide.approxQuantile([f"_v{i}" for i in range(len(cols))], bprobs, 1.0 / (4 * nb))
-    bounds = [sorted(set(float(v) for v in b if v is not None and not math.isnan(v))) for b in raw]
-    bucketed = with_buckets(wide, [(f"_v{i}", bounds[i], f"_b{i}") for i in range(len(cols))])
+    marks = sorted({min(1.0, max(0.0, p + d)) for p in probs.values() for d in (-MARGIN, MARGIN)})
+    found = wide.agg(*[F.percentile_approx(c, marks, ACCURACY).alias(c) for c in wide.columns]).first()
+    bucketed = wide.select("*", *[bucket_of(F.col(c), sorted(set(found[c] or []))).alias(f"_b{i}") for i, c in enumerate(wide.columns)])
     long = bucketed.select(
         F.explode(
             F.array(
@@ -93,8 +93,7 @@ def exact_quantiles(
             .groupBy("column", "b", "x")
             .agg(F.count(F.lit(1)).alias("k"))
         )
-        w = Window.partitionBy("column", "b").orderBy("x")
-        cum = counted.withColumn("_after", F.sum("k").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        cum = with_running_sums(counted, ["column", "b"], ["x"], {"k": "_after"})
         hit = (
             cum.join(F.broadcast(need), ["column", "b"])
             .where((F.col("rn") > F.col("_after") - F.col("k")) & (F.col("rn") <= F.col("_after")))

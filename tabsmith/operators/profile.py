@@ -119,12 +119,13 @@ def semantic_type_expr(kind: Column, d: Column, c: Column) -> Column:
 
 def semantic_types(df: DataFrame) -> DataFrame:
     """Label each column Numeric, Categorical, Text, Boolean or Unsupported."""
-    card = cardinality(df)
-    return card.join(F.broadcast(_declared_kinds(df)), "column").select(
-        "column",
-        "n_distinct",
-        semantic_type_expr(F.col("_kind"), F.col("n_distinct"), F.col("count")).alias("semantic_type"),
-    )
+    return typed_cardinality(df).select("column", "n_distinct", "semantic_type")
+
+
+def typed_cardinality(df: DataFrame) -> DataFrame:
+    """``cardinality`` with the semantic type that follows from it."""
+    kind = semantic_type_expr(F.col("_kind"), F.col("n_distinct"), F.col("count"))
+    return cardinality(df).join(F.broadcast(_declared_kinds(df)), "column").withColumn("semantic_type", kind).drop("_kind")
 
 
 def missing_counts(df: DataFrame) -> DataFrame:
@@ -263,8 +264,12 @@ def special_counts(df: DataFrame) -> DataFrame:
 
 def histogram(df: DataFrame, bins: int = 50) -> DataFrame:
     """Equal-width histogram of finite values; the last bin also holds the maximum."""
+    return histogram_between(df, _numeric_long(df, finite=True).groupBy("column").agg(F.min("x").alias("lo"), F.max("x").alias("hi")), bins)
+
+
+def histogram_between(df: DataFrame, edges: DataFrame, bins: int = 50) -> DataFrame:
+    """``histogram`` for columns whose least and greatest finite values, ``lo`` and ``hi``, are known."""
     long = _numeric_long(df, finite=True)
-    edges = long.groupBy("column").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
     w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     raw = F.floor((F.col("x") - F.col("lo")) / w) + 1
     b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.least(raw, F.lit(bins)))
@@ -468,8 +473,10 @@ def word_counts(df: DataFrame) -> DataFrame:
     """Word frequencies of each string column."""
     flds = C.fields(df, C.is_string)
     long = C.long_values(df, flds, lambda n, dt: C.q(n)).where(F.col("value").isNotNull())
-    ws = long.select("column", F.explode(words(F.col("value"))).alias("word"))
-    return ws.groupBy("column", "word").agg(F.count(F.lit(1)).cast("bigint").alias("freq"))
+    # equal values are split into words once
+    values = long.groupBy("column", "value").agg(F.count("*").alias("freq"))
+    ws = values.select("column", "freq", F.explode(words(F.col("value"))).alias("word"))
+    return ws.groupBy("column", "word").agg(F.sum("freq").alias("freq"))
 
 
 def trim_vocabulary(counts: DataFrame, limit: int = 50) -> DataFrame:
@@ -480,9 +487,12 @@ def trim_vocabulary(counts: DataFrame, limit: int = 50) -> DataFrame:
 
 def profile_alerts(df: DataFrame, threshold: float = 0.01) -> DataFrame:
     """MISSING, UNIQUE and ZEROS alerts, with the share that triggered them."""
-    card = cardinality(df)
     sp = special_counts(df).select("column", "p_zeros")
-    j = card.join(sp, "column", "left")
+    return alerts_of(cardinality(df).join(sp, "column", "left"), threshold)
+
+
+def alerts_of(figures: DataFrame, threshold: float = 0.01) -> DataFrame:
+    """``profile_alerts`` from the figures of each column: its cardinality and share of zeros."""
     alerts = F.array(
         F.when(F.col("p_missing") > threshold, F.struct(F.lit("MISSING").alias("alert"), F.col("p_missing").alias("share"))),
         F.when(
@@ -491,7 +501,7 @@ def profile_alerts(df: DataFrame, threshold: float = 0.01) -> DataFrame:
         ),
         F.when(F.col("p_zeros") > threshold, F.struct(F.lit("ZEROS").alias("alert"), F.col("p_zeros").alias("share"))),
     )
-    return j.select("column", F.explode(F.array_compact(alerts)).alias("a")).select(
+    return figures.select("column", F.explode(F.array_compact(alerts)).alias("a")).select(
         "column", "a.alert", F.col("a.share").cast("double").alias("share")
     )
 

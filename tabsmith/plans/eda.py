@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,11 +68,13 @@ def run_eda(
     try:
         target = target_column(spark, data_dir, project)
         train, test = load(spark, data_dir, TRAIN), load(spark, data_dir, TEST)
-        for split, df in (("train", train), ("test", test)):
-            documents.write_profile(df, f"{out_dir}/profile/split={split}", trimmed=False)
-            documents.write_profile(df, f"{out_dir}/profile_trimmed/split={split}", trimmed=True)
-        if target in train.columns:
-            P.target_summary(train, target, ID).write.mode("overwrite").json(f"{out_dir}/target_summary")
+        with ThreadPoolExecutor(2) as jobs:
+            written = [jobs.submit(documents.write_profile, df, f"{out_dir}/profile/split={split}", f"{out_dir}/profile_trimmed/split={split}")
+                       for split, df in (("train", train), ("test", test))]
+            if target in train.columns:
+                P.target_summary(train, target, ID).write.mode("overwrite").json(f"{out_dir}/target_summary")
+            for profile in written:
+                profile.result()
         events.append(documents.stage_event(experiment_id, project, "eda", "complete", clock(), os.getpid()))
     except Exception as exc:
         events.append(documents.stage_event(experiment_id, project, "eda", "fail", clock(), os.getpid(), str(exc)))

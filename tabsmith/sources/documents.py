@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsmith.operators import profile as P
+from tabsmith.session import checkpoint_root
 
 STAGE_EVENT_SCHEMA = (
     "event_id bigint, experiment_id string, project string, module string, action string, at timestamp, "
@@ -37,25 +39,33 @@ def append_stage_events(spark: SparkSession, out_dir: str, rows: list[tuple]) ->
     spark.createDataFrame(rows, STAGE_EVENT_SCHEMA).write.mode("append").parquet(f"{out_dir}/stage_events")
 
 
-def profile_columns(df: DataFrame) -> DataFrame:
-    """Every per-column statistic in one row per column."""
-    base = P.column_profile(df).drop("mean", "min", "max")
-    st = P.semantic_types(df).select("column", "semantic_type")
-    mo = P.moments(df).drop("count")
-    qs = P.quantiles(df)
-    sp = P.special_counts(df)
-    return base.join(st, "column").join(mo, "column", "left").join(qs, "column", "left").join(sp, "column", "left")
-
-
-def write_profile(df: DataFrame, path: str, trimmed: bool, word_limit: int = 50) -> None:
-    profile_columns(df).write.mode("overwrite").json(f"{path}/columns")
-    P.profile_alerts(df).write.mode("overwrite").json(f"{path}/alerts")
-    words = P.word_counts(df)
-    if trimmed:
-        words = P.trim_vocabulary(words, word_limit)
-    else:
-        P.histogram(df).write.mode("overwrite").json(f"{path}/histogram")
-    words.write.mode("overwrite").json(f"{path}/words")
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as JSON and read back, so that whatever follows from it starts there."""
+    df.write.mode("overwrite").json(path)
+    return df.sparkSession.read.schema(df.schema).json(path)
+
+
+def write_profile(df: DataFrame, path: str, trimmed_path: str, word_limit: int = 50) -> None:
+    """Write the full profile of a table under ``path`` and the trimmed one under ``trimmed_path``.
+
+    The table is read for distinct values, moments, quantiles, histograms and words, each at the same time
+    as the others; alerts, the histogram's edges and the trimmed profile follow from stored figures.
+    """
+    checkpoint_root(df.sparkSession)
+    with ThreadPoolExecutor(5) as jobs:
+        start = lambda table: jobs.submit(lambda: table(df).checkpoint())
+        types, moments, special, quantiles = map(start, (P.typed_cardinality, P.moments, P.special_counts, P.quantiles))
+        words = jobs.submit(lambda: _stored(P.word_counts(df), f"{path}/words"))
+        edges = moments.result().where("count > 0").select("column", F.col("min").alias("lo"), F.col("max").alias("hi"))
+        bins = jobs.submit(lambda: P.histogram_between(df, edges).write.mode("overwrite").json(f"{path}/histogram"))
+        figures = types.result()
+        for part in (moments.result().drop("count"), quantiles.result(), special.result()):
+            figures = figures.join(part, "column", "left")
+        columns = _stored(figures.withColumn("n_missing", F.col("n") - F.col("count")), f"{path}/columns")
+        alerts = _stored(P.alerts_of(columns), f"{path}/alerts")
+        for name, table in (("columns", columns), ("alerts", alerts), ("words", P.trim_vocabulary(words.result(), word_limit))):
+            table.write.mode("overwrite").json(f"{trimmed_path}/{name}")
+        bins.result()
 
 
 def read_profile_columns(spark: SparkSession, path: str) -> DataFrame:

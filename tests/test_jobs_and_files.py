@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of
 from tabsmith.operators import ledger as ledger_operators
+from tabsmith.operators import profile as P
 from tabsmith.operators import validate as V
 from tabsmith.plans import eda, evaluation, ledger, pages, stages, submission
 from tabsmith.sources import files
@@ -112,7 +113,15 @@ def test_eda_stage_writes_profiles_and_events(spark, sf0001, scratch):
     assert [r["action"] for r in ev.collect()] == ["start", "complete"]
     cols = spark.read.json(f"{scratch}/profile/split=train/columns")
     assert cols.count() == len(load(spark, sf0001, "loan_train").columns)
-    assert os.path.exists(f"{scratch}/profile_trimmed/split=test/words")
+    train = load(spark, sf0001, "loan_train")
+    rows = lambda name, split="train", form="profile": spark.read.json(f"{scratch}/{form}/split={split}/{name}")
+    for name, table in (("histogram", P.histogram), ("words", P.word_counts), ("alerts", P.profile_alerts)):
+        expected = table(train)
+        assert rows_of(rows(name).select(expected.columns).collect()) == rows_of(expected.collect())
+    quartiles = P.quantiles(train).select("column", "p25", "p75", "mad")
+    assert rows_of(cols.join(quartiles, quartiles.columns).select(quartiles.columns).collect()) == rows_of(quartiles.collect())
+    assert rows("words", "test", "profile_trimmed").count() == P.trim_vocabulary(P.word_counts(load(spark, sf0001, "loan_test"))).count()
+    assert not os.path.exists(f"{scratch}/profile_trimmed/split=test/histogram")
     assert spark.read.json(f"{scratch}/target_summary").count() >= 2
 
 
@@ -135,7 +144,6 @@ def test_read_experiments_round_trip(spark, sf001, scratch):
 def test_lookup_select_and_roles(spark, sf001):
     from tabsmith.operators import ledger as L
     from tabsmith.operators import models as MD
-    from tabsmith.operators import profile as P
 
     led = load(spark, sf001, "ledger")
     names = led.select("project", "filename").union(spark.createDataFrame([("nope", "x.csv")], "project string, filename string"))
