@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabsmith.operators import decisions as D
 from tabsmith.operators import extract as X
 from tabsmith.operators import metrics as M
 from tabsmith.sources.tables import load
@@ -61,6 +62,18 @@ def cv_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.cv_scoring(_pred(spark, data_dir))
 
 
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.confusion_matrix(_pred(spark, data_dir))
+
+
+def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.best_f1_threshold(_pred(spark, data_dir))
+
+
+def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.calibration_report(_pred(spark, data_dir))
+
+
 def project_metric_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project scored with the metric its own description names."""
     tasks = X.detect_task(load(spark, data_dir, "competitions"))
