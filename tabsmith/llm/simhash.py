@@ -99,6 +99,9 @@ def close_fingerprints(prints: DataFrame, max_bits: int, crowd: int = CROWD) ->
     match is verified. An address that more than ``crowd`` fingerprints share would yield all
     their pairs; whoever meets one there is linked by ``_crowded_links`` instead, which
     gives enough links to connect every close pair but not each pair itself.
+
+    Spark takes the lookups for as small as the fingerprints that they are made of, and would
+    send them all through the driver to every task; so these joins ask for a merge join.
     """
     whole, rest = divmod(max_bits, 2)
     radii = [whole, whole if rest else whole - 1]
@@ -114,11 +117,11 @@ def close_fingerprints(prints: DataFrame, max_bits: int, crowd: int = CROWD) ->
         if radius >= 0
     ]
     table = prints.select(value.alias("high"), F.inline(F.array(*[address(i)(x) for i, x in enumerate(segments)])))
-    lookups = prints.select(value.alias("low"), F.inline(F.concat(*balls)))
+    lookups = prints.select(value.alias("low"), F.inline(F.concat(*balls))).hint("merge")
     hits = lookups.join(table.groupBy("slot", "segment").agg(F.count("*").alias("n")), ["slot", "segment"]).checkpoint()
     direct = (
         hits.filter(F.col("n") <= crowd)
-        .join(table, ["slot", "segment"])
+        .join(table.hint("merge"), ["slot", "segment"])
         .filter((F.col("low") < F.col("high")) & (F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_bits))
         .select("low", "high")
     )

@@ -54,6 +54,15 @@ def test_close_fingerprints_connect_what_all_pairs_connect(spark, bits, crowd):
     assert _groups(prints, found) == _groups(prints, wanted)
 
 
+def test_lookups_of_fingerprints_are_not_broadcast(spark):
+    prints = spark.range(20_000).select(F.xxhash64("id").alias("print")).repartition(4, "print")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "8m")
+    try:
+        assert close_fingerprints(prints, 2).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def _groups(nodes, links):
     root = {n: n for n in nodes}
     for _ in nodes:
