@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabsmith.session import checkpoint_root
+from tabsmith.session import checkpoint_root, checkpoint_round
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,13 +22,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     checkpoint_root(links.sparkSession)
     a, b = (F.col(f"`{c}`") for c in links.columns)
-    stars = (
-        links.filter(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct().checkpoint()
+    stars = checkpoint_round(
+        links.filter(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
     )
     before = None
     while (now := _signature(stars)) != before:
         before = now
-        stars = _small_star(_large_star(stars)).checkpoint()
+        stars = checkpoint_round(_small_star(_large_star(stars)))
     return stars.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
         stars.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     )

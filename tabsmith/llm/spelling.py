@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsmith.functions.ordering import with_sorted_position
-from tabsmith.session import checkpoint_root
+from tabsmith.session import checkpoint_root, checkpoint_round
 
 #: Letters of words: A-Z and the letters of Latin-1, whose block also holds the signs for times and division.
 LETTERS = "A-Za-zÀ-ÿ"
@@ -234,7 +234,7 @@ def _with_roots(forms: DataFrame) -> DataFrame:
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
         moved = roots.join(further, "root", "left").select("word", F.coalesce("further", "root").alias("root"), "further")
-        moved = moved.checkpoint()
+        moved = checkpoint_round(moved)
         roots = moved.drop("further")
         if moved.filter("further is not null").isEmpty():
             return forms.join(roots, "word", "left").withColumn("root", F.coalesce("root", "word"))

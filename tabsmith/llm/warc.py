@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabsmith.session import checkpoint_root
+from tabsmith.session import checkpoint_root, checkpoint_round
 
 VERSION = "WARC/1.1\r\n"
 END = "\r\n\r\n"
@@ -133,11 +133,10 @@ def _reachable(places: DataFrame) -> DataFrame:
     for _ in range(int(most).bit_length()):
         landed = jumps.filter("reached and next is not null").select("file", F.col("next").alias("start"), F.lit(True).alias("hit"))
         ahead = jumps.select("file", F.col("start").alias("next"), F.col("next").alias("beyond"))
-        jumps = (
+        jumps = checkpoint_round(
             jumps.join(landed.distinct(), ["file", "start"], "left")
             .join(ahead, ["file", "next"], "left")
             .select("file", "start", F.col("beyond").alias("next"), (F.col("reached") | F.coalesce("hit", F.lit(False))).alias("reached"))
-            .checkpoint()
         )
     return jumps.filter("reached").select("file", "start")
 

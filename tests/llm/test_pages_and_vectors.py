@@ -5,6 +5,7 @@ import hashlib
 import numpy as np
 from pyspark.sql import functions as F
 
+from tabsmith.llm.components import connected_components
 from tabsmith.llm.inner_products import top_inner_products
 from tabsmith.llm.url_rules import judge_urls, rule_table
 from tabsmith.llm.vector_links import link_vectors
@@ -44,6 +45,20 @@ def test_archives_give_back_every_payload(spark, tmp_path):
         assert i == 1 or got[i].payload == (text or "")
 
 
+def digits_of_size(df):
+    """Bits of the number of bytes that Spark expects of a table; the planner holds many such numbers."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length()
+
+
+def test_expected_sizes_do_not_grow_with_the_rounds_of_a_loop(spark, tmp_path):
+    pages = spark.range(300).selectExpr("id AS page_id", "'http://a.example/' || id AS url", "string(id) AS html")
+    write_archives(pages.coalesce(1), str(tmp_path / "a"))
+    records = read_archives(spark, str(tmp_path / "a"))
+    assert records.count() == 300 and digits_of_size(records) < 2000
+    chain = connected_components(spark.range(300).selectExpr("id AS a", "id + 1 AS b"))
+    assert {r.component for r in chain.collect()} == {0} and digits_of_size(chain) < 2000
+
+
 def test_archives_are_whole_when_cores_change_before_the_last_read(spark, tmp_path):
     pages = spark.range(3000).selectExpr("id AS page_id", "'http://a.example/' || id AS url", "repeat(sha1(string(id)), 5) AS html")
     write_archives(pages.coalesce(2), str(tmp_path / "a"))
