@@ -168,3 +168,16 @@ def test_binary_training_keeps_to_preset_settings_and_time_budget(spark):
     model, board, held_out = MD.fit_auto(train, spec, settings=settings, time_budget=0)
     assert [row["model"] for row in board] == ["forest"] and held_out.count() == 200
     assert model.stages[-1].getNumTrees == 3
+
+
+def test_features_read_their_rows_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def seen(number):
+        reads.add(1)
+        return float(number % 7)
+
+    rows = spark.range(200).withColumn("size", F.udf(seen, "double")("id")).withColumn("y", F.col("id") % 2)
+    fitted = MD.fit_features(rows, MD.TaskSpec("y"))
+    assert fitted.count() == 200 and len(fitted.first().features) == 2
+    assert reads.value == 200
