@@ -181,3 +181,12 @@ def test_features_read_their_rows_once(spark):
     fitted = MD.fit_features(rows, MD.TaskSpec("y"))
     assert fitted.count() == 200 and len(fitted.first().features) == 2
     assert reads.value == 200
+
+
+def test_features_get_no_wider_with_more_unlike_remarks(spark):
+    # remarks made up for the test: two words that come again, and one that no other row has
+    spec, widths = MD.TaskSpec("y"), []
+    for rows in (300, 1200):
+        made = spark.range(rows).selectExpr("id", "id % 2 AS y", "concat(if(id % 2 = 0, 'wet', 'dry'), ' own', id) AS remark")
+        widths.append(len(MD.fit_features(made, spec).first().features))
+    assert widths == [2, 2]
