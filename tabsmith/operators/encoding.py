@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsmith.functions import columns as C
-from tabsmith.operators.models import TaskSpec, fold_of
+from tabsmith.operators.models import TaskSpec, fold_of, one_per_id
+from tabsmith.session import shuffle_tasks
 
 
 def _long(rows: DataFrame, columns: list[str], *keys: str) -> DataFrame:
@@ -34,9 +35,10 @@ def target_encoding(train: DataFrame, test: DataFrame, spec: TaskSpec, smoothing
     columns = columns or [f.name for f in train.schema.fields if C.is_string(f.dataType) and f.name not in skip]
     if id_column not in test.columns:
         raise ValueError(f"the test table lacks the id column {id_column!r}")
-    known = train.dropDuplicates([id_column]).select(
-        id_column, *columns, F.col(spec.target).cast("double").alias("_y"), fold_of(id_column, spec.folds, spec.seed).alias("_fold"))
-    new = test.dropDuplicates([id_column]).select(id_column, *columns)
+    tasks = shuffle_tasks(train.sparkSession)
+    known = one_per_id(train.select(id_column, *columns, F.col(spec.target).cast("double").alias("_y")), id_column, tasks).withColumn(
+        "_fold", fold_of(id_column, spec.folds, spec.seed))
+    new = one_per_id(test.select(id_column, *columns), id_column, tasks)
 
     def sums(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
         own = lambda fold, value: F.coalesce(F.sum(F.when(F.col("_fold") == fold, value)), F.lit(0))
