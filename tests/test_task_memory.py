@@ -22,3 +22,10 @@ def test_ids_are_dealt_out_before_their_copies_are_dropped(spark):
     found = one_per_id(spark.range(20).selectExpr("id % 10 AS id", "'a' AS grade"), "id")
     assert "Aggregate" not in plan(found).split("Exchange")[-1]
     assert found.count() == 10
+
+
+def test_rows_with_one_first_key_are_sorted_by_many_tasks(spark):
+    rows = spark.range(4000).selectExpr("1 AS day", "id", "id * 2 AS up", "-id AS down", "nullif(id % 2, 0) AS same", "id % 3 AS mixed")
+    found = {r["column"]: r["code"] for r in P.monotonicity(rows, ["day", "id"], 8).collect()}
+    assert found == {"day": 1, "id": 2, "up": 2, "down": -2, "same": 1, "mixed": 0}
+    assert "_k1#" in plan(P.monotonicity(rows, ["day", "id"], 8)).split("rangepartitioning(")[1].split(")")[0]
