@@ -20,7 +20,8 @@ def part_profiles(rows: DataFrame, part: str) -> DataFrame:
     """One row for each value of the column ``part`` and each other column, with mergeable figures.
 
     NULL and NaN count as missing. Numbers are also summed and sketched as doubles; of other columns
-    only the distinct values are counted. The rows are read once.
+    only the distinct values are counted. The rows are read once and grouped as they are: with a row
+    for each value there would be more groups than Spark keeps sketches for, and it would sort them all.
     """
     entries = []
     for f in rows.schema.fields:
@@ -30,12 +31,12 @@ def part_profiles(rows: DataFrame, part: str) -> DataFrame:
         number = value.cast("double") if C.is_numeric(f.dataType) else F.lit(None).cast("double")
         # -0.0 and 0.0 are one value
         text = value + F.lit(0.0) if C.is_floating(f.dataType) else value
-        entries.append(F.struct(F.lit(f.name).alias("column"), F.lit(C.is_numeric(f.dataType)).alias("numeric"),
-                                value.isNull().alias("missing"), F.when(value.isNotNull(), F.xxhash64(text)).alias("hash"), number.alias("x")))
-    long = rows.select(part, F.explode(F.array(*entries)).alias("e")).select(part, "e.*")
-    return long.groupBy(part, "column", "numeric").agg(
-        F.count("*").alias("n"), F.count_if("missing").alias("n_missing"), F.hll_sketch_agg("hash", F.lit(DISTINCT_BITS)).alias("distinct"),
-        F.min("x").alias("min"), F.max("x").alias("max"), F.sum("x").alias("sum"), F.kll_sketch_agg_double("x", F.lit(QUANTILE_SIZE)).alias("quantiles"))
+        distinct = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(text)), F.lit(DISTINCT_BITS))
+        entries.append(F.struct(
+            F.lit(f.name).alias("column"), F.lit(C.is_numeric(f.dataType)).alias("numeric"), F.count("*").alias("n"),
+            F.count_if(value.isNull()).alias("n_missing"), distinct.alias("distinct"), F.min(number).alias("min"), F.max(number).alias("max"),
+            F.sum(number).alias("sum"), F.kll_sketch_agg_double(number, F.lit(QUANTILE_SIZE)).alias("quantiles")))
+    return rows.groupBy(part).agg(F.array(*entries).alias("_profiles")).select(part, F.inline("_profiles"))
 
 
 def store_profiles(rows: DataFrame, part: str, path: str) -> None:

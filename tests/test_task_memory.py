@@ -24,6 +24,14 @@ def test_ids_are_dealt_out_before_their_copies_are_dropped(spark):
     assert found.count() == 10
 
 
+def test_profiles_group_rows_not_values(spark):
+    rows = spark.range(1000).selectExpr("concat('p', id % 50) AS project", "id", "id / 2 AS x", "'t' AS text")
+    profiles = part_profiles(rows, "project")
+    steps = plan(profiles)
+    assert steps.index("Generate") < steps.index("Aggregate") and "Generate" not in steps[steps.index("Aggregate"):]
+    assert profiles.count() == 150
+
+
 def test_rows_with_one_first_key_are_sorted_by_many_tasks(spark):
     rows = spark.range(4000).selectExpr("1 AS day", "id", "id * 2 AS up", "-id AS down", "nullif(id % 2, 0) AS same", "id % 3 AS mixed")
     found = {r["column"]: r["code"] for r in P.monotonicity(rows, ["day", "id"], 8).collect()}
