@@ -92,14 +92,15 @@ def run_prediction_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> D
     """Store the clean predictions partitioned by project and the quarantined rows with reasons.
 
     Both writes replace only the projects present in this delivery, so a
-    rerun after a stop leaves every row once.
+    rerun after a stop leaves every row once. Rows are gathered by project before,
+    so that a project has few files.
     """
     from tabsmith.operators.ingest import split_usable
 
     clean, quarantine = split_usable(_pred(spark, data_dir))
     for df, name in ((clean, "clean"), (quarantine, "quarantine")):
         (
-            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            df.hint("rebalance", "project").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("project").parquet(f"{out_dir}/{name}")
         )
     return spark.read.parquet(f"{out_dir}/clean")

@@ -18,6 +18,15 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_copies_of_predictions_are_dropped_after_the_shuffle(spark):
+    from tabsmith.operators.ingest import PREDICTION_COLUMNS, split_usable
+
+    rows = spark.range(20).select(*[(F.col("id") % 10).cast("double").alias(c) for c in PREDICTION_COLUMNS]).withColumn("split", F.lit("x"))
+    clean, _ = split_usable(rows)
+    assert "Aggregate" not in plan(clean).split("Exchange")[-1]
+    assert clean.count() == 10
+
+
 def test_ids_are_dealt_out_before_their_copies_are_dropped(spark):
     found = one_per_id(spark.range(20).selectExpr("id % 10 AS id", "'a' AS grade"), "id")
     assert "Aggregate" not in plan(found).split("Exchange")[-1]
