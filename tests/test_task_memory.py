@@ -46,3 +46,23 @@ def test_rows_with_one_first_key_are_sorted_by_many_tasks(spark):
     found = {r["column"]: r["code"] for r in P.monotonicity(rows, ["day", "id"], 8).collect()}
     assert found == {"day": 1, "id": 2, "up": 2, "down": -2, "same": 1, "mixed": 0}
     assert "_k1#" in plan(P.monotonicity(rows, ["day", "id"], 8)).split("rangepartitioning(")[1].split(")")[0]
+
+
+def test_a_ledger_file_is_read_by_many_tasks(spark, scratch):
+    entries = [{"id": i, "filename": f"f{i}.csv", "notes": "[x],", "config": f"depth {i}"} for i in range(2000)]
+    layouts = {"lines": "[\n" + ",\n".join(map(json.dumps, entries)) + "\n]", "indented": json.dumps(entries, indent=1), "one line": json.dumps(entries), "none": "[]"}
+    for name, text in layouts.items():
+        os.makedirs(f"{scratch}/{name}/submissions")
+        with open(f"{scratch}/{name}/submissions/submissions.json", "w", encoding="utf-8") as f:
+            f.write(text)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        back = files.read_ledger(spark, f"{scratch}/*/submissions/submissions.json").withColumn("task", F.spark_partition_id())
+        found = {r.project: r for r in back.groupBy("project").agg(F.count("*").alias("n"), F.countDistinct("task").alias("tasks")).collect()}
+        rows = {name: {tuple(r)[1:-1] for r in back.where(F.col("project") == name).collect()} for name in found}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert {name: r.n for name, r in found.items()} == {"lines": 2000, "indented": 2000, "one line": 2000}
+    assert found["lines"].tasks > 1
+    assert rows["lines"] == rows["indented"] == rows["one line"]
