@@ -190,3 +190,22 @@ def test_features_get_no_wider_with_more_unlike_remarks(spark):
         made = spark.range(rows).selectExpr("id", "id % 2 AS y", "concat(if(id % 2 = 0, 'wet', 'dry'), ' own', id) AS remark")
         widths.append(len(MD.fit_features(made, spec).first().features))
     assert widths == [2, 2]
+
+
+def test_features_of_all_folds_come_from_two_passes_and_know_the_other_folds_only(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def seen(number):
+        reads.add(1)
+        return float(number % 7) if number % 11 else None
+
+    # grades and remarks made up for the test; some occur in one fold only
+    made = spark.range(600).withColumn("fold", MD.fold_of("id")).withColumn("y", F.col("id") % 2).withColumn("size", F.udf(seen, "double")("id"))
+    rows = made.selectExpr("*", "if(id % 9 = 0, concat('only', fold), 'A ') AS grade", "concat('note', id % 150, ' in', fold) AS remark")
+    spec = MD.TaskSpec("y")
+    shared = MD.feature_pipelines(rows, spec, range(5))
+    assert reads.value <= 2 * 600
+    for fold in (0, 3):
+        alone = MD.feature_pipeline(rows.where(F.col("fold") != fold), spec)
+        one, other = (p.fit(rows).transform(rows).select("id", "features").orderBy("id").collect() for p in (shared[fold], alone))
+        assert one == other
