@@ -209,3 +209,16 @@ def test_features_of_all_folds_come_from_two_passes_and_know_the_other_folds_onl
         alone = MD.feature_pipeline(rows.where(F.col("fold") != fold), spec)
         one, other = (p.fit(rows).transform(rows).select("id", "features").orderBy("id").collect() for p in (shared[fold], alone))
         assert one == other
+
+
+def test_the_best_model_is_refitted_on_the_rows_already_read(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def seen(number):
+        reads.add(1)
+        return float(number % 7)
+
+    rows = spark.range(200).withColumn("size", F.udf(seen, "double")("id")).withColumn("y", F.col("id") % 2)
+    model, _, held_out = MD.fit_auto(rows, MD.TaskSpec("y", folds=2), ["logistic"])
+    assert held_out.count() == 200 and model.transform(spark.range(5).withColumn("size", F.lit(1.0))).count() == 5
+    assert reads.value == 200
