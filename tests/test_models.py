@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import time
+from threading import Lock
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from tabsmith.operators import blend as B
@@ -222,3 +225,34 @@ def test_the_best_model_is_refitted_on_the_rows_already_read(spark):
     model, _, held_out = MD.fit_auto(rows, MD.TaskSpec("y", folds=2), ["logistic"])
     assert held_out.count() == 200 and model.transform(spark.range(5).withColumn("size", F.lit(1.0))).count() == 5
     assert reads.value == 200
+
+
+class _Watched:
+    """A learner that knows how many of its fits ran side by side."""
+
+    def __init__(self):
+        self.lock, self.running, self.most = Lock(), 0, 0
+
+    def copy(self, extra):
+        return self
+
+    def fit(self, rows):
+        with self.lock:
+            self.running += 1
+            self.most = max(self.most, self.running)
+        time.sleep(0.3)
+        model = LogisticRegression(maxIter=1).fit(rows)
+        with self.lock:
+            self.running -= 1
+        return model
+
+
+@pytest.mark.parametrize("most, fits", [(400, 2), (1, 1)])
+def test_models_fitted_side_by_side_hold_a_bounded_number_of_rows(spark, monkeypatch, most, fits):
+    rows, spec = spark.range(250).withColumn("y", F.col("id") % 2).withColumn("size", F.col("id") % 7), MD.TaskSpec("y")
+    monkeypatch.setattr(MD, "ROWS_AT_ONCE", most)
+    for module, train in ((MD, lambda: MD.cross_validate(rows, spec, ["logistic"])[0]),
+                          (FM, lambda: FM.fit_folds(rows, spec, settings={"logistic": {}}).held_out)):
+        learner = _Watched()
+        monkeypatch.setattr(module, "estimator", lambda *_: learner)
+        assert train().count() == 250 and learner.most == fits
